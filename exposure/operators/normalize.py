@@ -139,8 +139,8 @@ def normalize_groups(groups: DataFrame, members: DataFrame) -> DataFrame:
     aggregation (distinct pairs, then per group), so a very large group is
     combined map-side instead of landing in one task.
     """
-    counts = (members.select("groupId", "endpointId").distinct()
-              .groupBy("groupId").agg(F.count("*").alias("groupassetcount")))
+    counts = (members.select(F.col("groupId").alias("_gid"), "endpointId").distinct()
+              .groupBy("_gid").agg(F.count(F.lit(1)).alias("groupassetcount")))
     base = groups.select(
         F.monotonically_increasing_id().alias("groupindex"),
         F.col("groupId").alias("groupid"),
@@ -148,7 +148,7 @@ def normalize_groups(groups: DataFrame, members: DataFrame) -> DataFrame:
         F.col("organizationTeam.organizationTeamName").alias("groupteamname"),
         F.col("organizationTeam.organizationTeamId").alias("groupteamid"),
     )
-    return (base.join(counts, base["groupid"] == counts["groupId"], "left")
+    return (base.join(counts, base["groupid"] == counts["_gid"], "left")
             .select("groupindex", "groupid", "groupname", "groupteamname", "groupteamid",
                     F.coalesce("groupassetcount", F.lit(0)).cast("long").alias("groupassetcount")))
 
@@ -387,6 +387,17 @@ def events_between(events: DataFrame, lo_ns: int | None, hi_ns: int | None,
     return events.where(cond)
 
 
+def event_reject_rules():
+    """Checks applied to every agent event before it is routed to a table, in priority order."""
+    etype = F.col("incidentEventType")
+    return (
+        ("unknown type", ~F.coalesce(etype.isin(list(KNOWN_EVENT_TYPES)), F.lit(False))),
+        ("missing endpoint", F.col("endpoint.endpointId").isNull()),
+        ("missing cve", etype.isin(list(VULNERABILITY_TYPES))
+         & F.col("vulnerability.vulnerabilityExternalReference.externalReferenceExternalId").isNull()),
+    )
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per nanosecond key; rows sharing a key are copies, so any one will do."""
     return events.dropDuplicates(["analyticsEventCreatedAtNano"])
