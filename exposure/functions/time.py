@@ -17,7 +17,8 @@ def ms_to_ts(ms: Column) -> Column:
 
 def nanos_to_ts(nanos: Column) -> Column:
     """Nanosecond epoch to a timestamp, truncated to microseconds."""
-    return F.timestamp_micros(F.floor(nanos / F.lit(1000)).cast("long"))
+    micros = F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")
+    return F.timestamp_micros(micros)
 
 
 def to_nanos(moment: dt.datetime) -> int:

@@ -398,6 +398,15 @@ def event_reject_rules():
     )
 
 
+def event_load_reject_rules():
+    """Checks that keep an event out of every event table: rows that cannot be stored.
+
+    An incident without a CVE is still stored (its CVE reads 'Error'), so the
+    missing-CVE check of :func:`event_reject_rules` only records it.
+    """
+    return event_reject_rules()[:2]
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per nanosecond key; rows sharing a key are copies, so any one will do."""
     return events.dropDuplicates(["analyticsEventCreatedAtNano"])

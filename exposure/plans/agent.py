@@ -382,3 +382,29 @@ def mitigation_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mitigation paired with every detection of the same endpoint and CVE."""
     from exposure.plans.mitigation import mitigation_pairs_from_tables
     return mitigation_pairs_from_tables(Inputs(spark, tables_dir))
+
+
+# Score dates loaded by the daily feed job, in order; the last repeats a date.
+EPSS_LOAD_DAYS: tuple[dt.date, ...] = (
+    dt.date(2024, 12, 29), dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2024, 12, 30))
+
+
+def load_epss_day(wh, feed: DataFrame, day: dt.date) -> None:
+    """Replace the stored scores of one date with that date's feed rows; other dates stay."""
+    rows = (feed.where(F.to_date("score_date") == F.lit(day))
+            .select("cve", "epss", "percentile", F.to_date("score_date").alias("score_date"))
+            .dropDuplicates(["score_date", "cve"]))
+    wh.replace_partitions("epss", rows, ["score_date"])
+
+
+def epss_daily_load(spark: SparkSession, tables_dir: str, *,
+                    days: Sequence[dt.date] = EPSS_LOAD_DAYS) -> DataFrame:
+    """Load the exploit-probability feed day by day, idempotently, and return the stored table."""
+    from exposure.session import work_dir
+    from exposure.sinks.warehouse import Warehouse
+
+    wh = Warehouse(spark, work_dir(spark, "epss"))
+    feed = Inputs(spark, tables_dir).epss_scores
+    for day in days:
+        load_epss_day(wh, feed, day)
+    return wh.read("epss").select("score_date", "cve", "epss", "percentile")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from exposure.operators import normalize as nz
 from exposure.operators import reports as rp
+from exposure.operators.identity import resolve_identities
 from exposure.operators.merge import upsert_scanner_assets
 from exposure.plans.inputs import DEFAULT_AS_OF, Inputs
 
@@ -55,3 +56,9 @@ def assets_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assets_in_both_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unified asset ids reported by more than one source."""
     return rp.assets_in_both_sources(unified(Inputs(spark, tables_dir)))
+
+
+def asset_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group agent endpoints and scanner assets that are the same machine."""
+    i = Inputs(spark, tables_dir)
+    return resolve_identities(i.agent_endpoints, i.scanner_assets)

@@ -154,14 +154,34 @@ class AgentSync:
                                  default=DEFAULT_CURSOR_NANO)
             if saved_cursor is not None:
                 lo = max(lo, saved_cursor)
+        return nz.events_between(self._loadable_events(), lo, hi, types)
+
+    def _loadable_events(self, record: bool = True) -> DataFrame:
+        """The feed minus rows no table can store; with ``record``, every flagged row
+        is first recorded in the quarantine table with its reason."""
+        feed = self.inputs.agent_events
+        if record:
+            self.record_quarantine()
+        tagged = tag_rejects(feed, nz.event_load_reject_rules())
+        return tagged.where(~F.col("rejected")).drop("reason", "rejected")
+
+    def record_quarantine(self) -> None:
+        """Store each flagged feed row once, with the first reason that applies."""
         feed = self.inputs.agent_events
-        tagged = tag_rejects(feed, nz.event_reject_rules())
-        bad = tagged.where(F.col("rejected") & F.col("incidentEventType").isin(list(types)))
-        self.wh.insert_new("event_quarantine", bad.select(
+        flagged = tag_rejects(feed, nz.event_reject_rules()).where(F.col("rejected"))
+        self.wh.insert_new("event_quarantine", flagged.select(
             F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
             F.col("incidentEventType").alias("event_type"), "reason"), ["create_at_nano", "reason"])
-        good = tagged.where(~F.col("rejected")).drop("reason", "rejected")
-        return nz.events_between(good, lo, hi, types)
+
+    def incident_window(self, lo_ns: int, hi_ns: int, *, include_lo: bool = True,
+                        record: bool = False) -> None:
+        """Load the incidents of one backfill window ``[lo, hi)`` (``(lo, hi)`` without ``include_lo``)."""
+        key = F.col("analyticsEventCreatedAtNano")
+        feed = self._loadable_events(record)
+        lower = key >= F.lit(lo_ns) if include_lo else key > F.lit(lo_ns)
+        ev = feed.where(F.col("incidentEventType").isin(list(nz.VULNERABILITY_TYPES))
+                        & lower & (key < F.lit(hi_ns)))
+        self.wh.insert_new("incident", nz.normalize_incidents(ev), ["create_at_nano"])
 
     def incidents(self, start: dt.datetime | None = None, end: dt.datetime | None = None) -> None:
         ev = self._events_since("incident", nz.VULNERABILITY_TYPES, start, end)
@@ -323,3 +343,37 @@ def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "audit")
     run_sync(spark, tables_dir, root, "active")
     return run_sync(spark, tables_dir, root, "active")
+
+
+def months_before(moment: dt.datetime, months: int) -> dt.datetime:
+    """The same day and time ``months`` calendar months earlier (clamped to month end)."""
+    import calendar
+    total = moment.year * 12 + (moment.month - 1) - months
+    year, month = divmod(total, 12)
+    day = min(moment.day, calendar.monthrange(year, month + 1)[1])
+    return moment.replace(year=year, month=month + 1, day=day)
+
+
+def backfill_incident_windows(spark: SparkSession, tables_dir: str, *,
+                              end: dt.datetime = DEFAULT_AS_OF, months: int = 6,
+                              days: int = 30) -> DataFrame:
+    """First load of ``months`` months of incidents in consecutive ``days``-day windows.
+
+    Windows are anchored at the start, the last one clipped at ``end``; inner
+    seams are half-open and both outer bounds exclusive, so every event strictly
+    inside the range is loaded exactly once. Returns the stored incidents
+    counted per window.
+    """
+    from exposure.operators.incremental import assign_windows, window_counts
+
+    start = months_before(end, months)
+    sync = AgentSync(spark, tables_dir, work_dir(spark, "backfill"), end)
+    width = dt.timedelta(days=days)
+    lo, k = start, 0
+    while lo < end:
+        hi = min(lo + width, end)
+        sync.incident_window(to_nanos(lo), to_nanos(hi), include_lo=k > 0, record=k == 0)
+        lo, k = hi, k + 1
+    stored = sync.wh.read("incident")
+    tagged = assign_windows(stored, "create_at_nano", start, end, days)
+    return window_counts(spark, tagged, start, end, days)

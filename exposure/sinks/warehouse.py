@@ -78,6 +78,15 @@ class Warehouse:
                 else insert_new(stored, df, keys, order))
         rows.write.mode("append").parquet(self.path(name))
 
+    def append_evolving(self, name: str, df: DataFrame) -> DataFrame:
+        """Append a batch that may carry columns the stored table lacks.
+
+        Old files are never rewritten; the table is read back with merged
+        schemas, so old rows show NULL in the added columns.
+        """
+        df.write.mode("append").parquet(self.path(name))
+        return self.read(name, merge_schema=True)
+
     def switch(self, name: str, df: DataFrame) -> str:
         """Write a new version of a table computed from its old contents, then switch."""
         return write_and_switch(df, self.path(name))

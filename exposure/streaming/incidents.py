@@ -47,7 +47,8 @@ def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
             F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
             F.col("incidentEventType").alias("event_type"), "reason")
         wh.insert_new("event_quarantine", rejected, ["create_at_nano", "reason"])
-        events = batch
+        loadable = tag_rejects(batch, nz.event_load_reject_rules())
+        events = loadable.where(~F.col("rejected")).drop("reason", "rejected")
         wh.insert_new("incident_log", incident_log_rows(events), ["create_at_nano"])
         wh.insert_new("incident", nz.normalize_incidents(events), ["create_at_nano"])
         wh.insert_new("asset_events", nz.normalize_asset_events(events), ["create_at_nano"])
