@@ -342,7 +342,7 @@ def pending_patch_summary(patches: DataFrame) -> DataFrame:
         F.countDistinct("endpoint_hash").alias("endpoints"),
         F.max(F.expr("try_cast(severity_level AS INT)")).alias("severity_rank"),
         F.max(_release_from_data()).alias("latest_release"),
-    ).orderBy(F.desc_nulls_last("severity_rank"), F.desc("endpoints"), F.asc("patch_name"))
+    ).orderBy(F.desc_nulls_last("severity_rank"), F.desc("endpoints"), F.asc_nulls_last("patch_name"))
 
 
 def patch_backlog_by_severity(patches: DataFrame) -> DataFrame:
@@ -480,8 +480,8 @@ def critical_open_cves(current: DataFrame, assets: DataFrame) -> DataFrame:
     return (crit.join(assets.select("asset_uuid", "hostname"), "asset_uuid")
             .groupBy("cve", "vulnerability_name", "cvss", "hostname")
             .agg(F.countDistinct("asset_uuid").alias("affected_assets"))
-            .orderBy(F.desc_nulls_first("cvss"), F.desc("affected_assets"), "cve",
-                     "vulnerability_name", "hostname"))
+            .orderBy(F.desc_nulls_first("cvss"), F.desc("affected_assets"), F.asc_nulls_last("cve"),
+                     F.asc_nulls_last("vulnerability_name"), F.asc_nulls_last("hostname")))
 
 
 def top_vulnerable_assets(assets: DataFrame, current: DataFrame, k: int = 10) -> DataFrame:
