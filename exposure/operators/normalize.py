@@ -318,6 +318,9 @@ PATCH_COLUMNS = ["endpoint_hash", "asset", "patch_name", "patchid", "severity_le
 def normalize_tasks(raw: DataFrame) -> DataFrame:
     """Task event versions to the tasks table, one row per version key.
 
+    Rows sharing a (run, version) key are copies, so the distinct rows are
+    one per version.
+
     Status rules by task type: 'RunScript' types report the task status,
     'Activate' types the type name (both with an empty message); all others the
     patch package's action status and message, both '' if either is absent.
@@ -332,8 +335,7 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
     is_activate = task_type.contains("Activate")
     first = t["user"]["userFirstName"]
     last = t["user"]["userLastName"]
-    versions = raw.dropDuplicates(["analyticsEventCreatedAtNano", "analyticsEventUpdatedAtNano"])
-    return versions.select(
+    return raw.select(
         F.col("analyticsEventUpdatedAtNano").alias("updateatnano"),
         F.col("analyticsEventCreatedAtNano").alias("createatnano"),
         F.col("endpoint.endpointId").alias("endpoint_id"),
@@ -364,7 +366,7 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
         t["taskStatus"]["taskStatusName"].alias("task_status"),
         F.col("analyticsEventCreatedAt").alias("created_at"),
         F.col("analyticsEventUpdatedAt").alias("updated_at"),
-    )
+    ).distinct()
 
 
 TASK_COLUMNS = ["updateatnano", "createatnano", "endpoint_id", "task_id", "automation_id",
@@ -407,9 +409,16 @@ def event_load_reject_rules():
     return event_reject_rules()[:2]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per nanosecond key; rows sharing a key are copies, so any one will do."""
-    return events.dropDuplicates(["analyticsEventCreatedAtNano"])
+def distinct_events(events: DataFrame, key: str = "analyticsEventCreatedAtNano") -> DataFrame:
+    """One row per nanosecond key.
+
+    Feed rows sharing a key are copies, so the distinct projected rows are one
+    per key; a plain ``distinct`` plans as a hash aggregation on the row
+    (keeping one row per key with ``first`` values would need a sort-based
+    one). Apply it after projecting, so only the fields a job uses are shuffled.
+    ``key`` names the key column, for the reader.
+    """
+    return events.distinct()
 
 
 def _event_times() -> list[Column]:
@@ -422,7 +431,16 @@ def _event_times() -> list[Column]:
 
 
 def normalize_incidents(events: DataFrame) -> DataFrame:
-    """Detections and mitigations to the incident table, one row per nanosecond key.
+    """Detections and mitigations to the incident table, one row per nanosecond key."""
+    return distinct_events(incident_rows(events), "create_at_nano")
+
+
+def incident_rows(events: DataFrame) -> DataFrame:
+    """Incident table columns for every feed row of the two vulnerability types.
+
+    Not yet de-duplicated: select the columns a report needs (with
+    ``create_at_nano``) and apply :func:`distinct_events`, so unused fields
+    such as the long summaries are never shuffled.
 
     The OS branch of the event is used when present, else the product branch;
     publisher is its name, else its id as text, else 'Error'. CVE and
@@ -436,7 +454,7 @@ def normalize_incidents(events: DataFrame) -> DataFrame:
     publisher = F.when(has_os, os_branch["publisher"]).otherwise(product_branch["publisher"])
     product = F.when(has_os, os_branch["operatingSystem"]["operatingSystemName"]) \
         .otherwise(product_branch["product"]["productName"])
-    incidents = distinct_events(events.where(F.col("incidentEventType").isin(list(VULNERABILITY_TYPES))))
+    incidents = events.where(F.col("incidentEventType").isin(list(VULNERABILITY_TYPES)))
     return incidents.select(
         F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
         F.col("endpoint.endpointId").alias("endpoint_id"),
@@ -494,8 +512,8 @@ def normalize_asset_events(events: DataFrame) -> DataFrame:
         .when(etype == "NewPublisherOperatingSystem", osb["operatingSystem"]["operatingSystemName"])
         .otherwise(endpoint["endpointOperatingSystem"]["operatingSystemName"])
     )
-    rows = distinct_events(events.where(etype.isin(list(ASSET_EVENT_TYPES))))
-    return rows.select(
+    rows = events.where(etype.isin(list(ASSET_EVENT_TYPES)))
+    return distinct_events(rows.select(
         F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
         F.col("endpoint.endpointId").alias("endpoint_id"),
         F.col("endpoint.endpointName").alias("asset"),
@@ -503,7 +521,7 @@ def normalize_asset_events(events: DataFrame) -> DataFrame:
         publisher.alias("publisher"),
         F.coalesce(product, F.lit("Error")).alias("product"),
         *_event_times(),
-    )
+    ), "create_at_nano")
 
 
 def normalize_impersonations(events: DataFrame) -> DataFrame:
@@ -511,8 +529,8 @@ def normalize_impersonations(events: DataFrame) -> DataFrame:
 
     Text is kept exactly; status is always 'N/A'.
     """
-    rows = distinct_events(events.where(F.col("incidentEventType").isin(list(IMPERSONATION_TYPES))))
-    return rows.select(
+    rows = events.where(F.col("incidentEventType").isin(list(IMPERSONATION_TYPES)))
+    return distinct_events(rows.select(
         F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
         F.col("endpoint.endpointId").alias("endpoint_id"),
         F.col("endpoint.endpointName").alias("asset"),
@@ -523,7 +541,7 @@ def normalize_impersonations(events: DataFrame) -> DataFrame:
         F.col("attributes.attributeExternalId").alias("src_user"),
         F.lit("N/A").alias("status"),
         *_event_times(),
-    )
+    ), "create_at_nano")
 
 
 # --------------------------------------------------------------------------- scanner

@@ -254,8 +254,22 @@ def task_purge(spark: SparkSession, tables_dir: str, *, since: dt.datetime = PUR
 # ----------------------------------------------------------------------------- event feed
 
 
-def incidents(inputs: Inputs) -> DataFrame:
-    return nz.normalize_incidents(inputs.agent_events)
+def incidents(inputs: Inputs, columns: Sequence[str] | None = None) -> DataFrame:
+    """The incident table, or only some of its columns (one row per key either way)."""
+    rows = nz.incident_rows(inputs.agent_events)
+    if columns is not None:
+        rows = rows.select("create_at_nano", *[c for c in columns if c != "create_at_nano"])
+    return nz.distinct_events(rows, "create_at_nano")
+
+
+_VIEW_COLUMNS = ["endpoint_id", "asset", "cve", "event_type", "vulnerability_v3_base_score",
+                 "created_at_milli", "updated_at_milli"]
+_MITIGATION_COLUMNS = ["endpoint_id", "endpoint_hash", "asset", "cve", "cvss", "event_type",
+                       "threat_level_id", "vulnerability_v3_exploitability_level",
+                       "vulnerability_v3_base_score", "patch_id", "created_at_milli",
+                       "mitigated_event_detected_at"]
+_STACK_COLUMNS = ["endpoint_id", "endpoint_hash", "asset", "cve", "cvss", "product", "event_type",
+                  "patch_id", "created_at_milli", "updated_at_milli"]
 
 
 def incidents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,28 +289,32 @@ def impersonations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents with readable times and a CVSS band."""
-    return rp.incident_view(incidents(Inputs(spark, tables_dir)))
+    return rp.incident_view(incidents(Inputs(spark, tables_dir), _VIEW_COLUMNS))
 
 
 def mitigation_time_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mitigations with a known detection time and the hours between."""
-    return rp.mitigation_time_view(incidents(Inputs(spark, tables_dir))).drop("_mitigation_ms", "asset")
+    return rp.mitigation_time_view(incidents(Inputs(spark, tables_dir), _MITIGATION_COLUMNS)) \
+        .drop("_mitigation_ms", "asset")
 
 
 def mean_time_to_remediate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and exact median hours from detection to mitigation per business group."""
-    m = rp.with_group(rp.mitigation_time_view(incidents(Inputs(spark, tables_dir))), "asset")
+    m = rp.with_group(rp.mitigation_time_view(incidents(Inputs(spark, tables_dir), _MITIGATION_COLUMNS)),
+                      "asset")
     return rp.mean_time_to_remediate(m)
 
 
 def approx_mitigation_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate mitigation-time percentiles per severity."""
-    return rp.approx_mitigation_quantiles(rp.mitigation_time_view(incidents(Inputs(spark, tables_dir))))
+    return rp.approx_mitigation_quantiles(
+        rp.mitigation_time_view(incidents(Inputs(spark, tables_dir), _MITIGATION_COLUMNS)))
 
 
 def daily_detection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily detections and mitigations per business group."""
-    return rp.daily_detection_trend(incidents(Inputs(spark, tables_dir)))
+    return rp.daily_detection_trend(
+        incidents(Inputs(spark, tables_dir), ["asset", "event_type", "created_at_milli"]))
 
 
 def approx_hosts_per_cve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,13 +325,13 @@ def approx_hosts_per_cve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mitigation_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mitigations stacked with still-open vulnerabilities."""
     i = Inputs(spark, tables_dir)
-    return rp.remediation_stack(incidents(i), active_vulnerabilities(i))
+    return rp.remediation_stack(incidents(i, _STACK_COLUMNS), active_vulnerabilities(i))
 
 
 def mitigation_detection_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detections and mitigations stacked with still-open vulnerabilities."""
     i = Inputs(spark, tables_dir)
-    return rp.remediation_stack(incidents(i), active_vulnerabilities(i),
+    return rp.remediation_stack(incidents(i, _STACK_COLUMNS), active_vulnerabilities(i),
                                 ("MitigatedVulnerability", "DetectedVulnerability"))
 
 
@@ -321,7 +339,9 @@ def incidents_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents labelled with each group of their endpoint."""
     i = Inputs(spark, tables_dir)
     members = nz.group_memberships(i.agent_groups, i.group_members, i.agent_endpoints)
-    return rp.incidents_by_group(incidents(i), members)
+    return rp.incidents_by_group(
+        incidents(i, ["endpoint_id", "endpoint_hash", "asset", "cve", "cvss", "event_type",
+                      "created_at_milli"]), members)
 
 
 def new_software_by_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
