@@ -133,8 +133,8 @@ def mitigation_pairs(incidents: DataFrame) -> DataFrame:
     """Every (mitigation, detection) pair of the same endpoint and CVE, with the days between.
 
     The difference is fractional and negative when the detection came later.
-    The pairs are produced by an equi-join on (endpoint, CVE), which the
-    adaptive skew handling splits when one endpoint dominates.
+    A busy endpoint makes a few (endpoint, CVE) keys produce most pairs; the
+    balanced join splits those keys over several tasks.
     """
     m = incidents.where(F.col("eventType") == "MitigatedVulnerability").select(
         F.col("assetid").alias("endpoint_id"), "cve", "asset", "severity",

@@ -181,19 +181,19 @@ class AgentSync:
         lower = key >= F.lit(lo_ns) if include_lo else key > F.lit(lo_ns)
         ev = feed.where(F.col("incidentEventType").isin(list(nz.VULNERABILITY_TYPES))
                         & lower & (key < F.lit(hi_ns)))
-        self.wh.insert_new("incident", nz.normalize_incidents(ev), ["create_at_nano"])
+        self.wh.insert_new_events("incident", nz.normalize_incidents(ev))
 
     def incidents(self, start: dt.datetime | None = None, end: dt.datetime | None = None) -> None:
         ev = self._events_since("incident", nz.VULNERABILITY_TYPES, start, end)
-        self.wh.insert_new("incident", nz.normalize_incidents(ev), ["create_at_nano"])
+        self.wh.insert_new_events("incident", nz.normalize_incidents(ev))
 
     def asset_events(self, start: dt.datetime | None = None, end: dt.datetime | None = None) -> None:
         ev = self._events_since("asset_events", nz.ASSET_EVENT_TYPES, start, end)
-        self.wh.insert_new("asset_events", nz.normalize_asset_events(ev), ["create_at_nano"])
+        self.wh.insert_new_events("asset_events", nz.normalize_asset_events(ev))
 
     def impersonations(self, saved_cursor: int | None = None) -> None:
         ev = self._events_since("impersonations", nz.IMPERSONATION_TYPES, None, None, saved_cursor)
-        self.wh.insert_new("impersonations", nz.normalize_impersonations(ev), ["create_at_nano"])
+        self.wh.insert_new_events("impersonations", nz.normalize_impersonations(ev))
 
     # -- scanner
     def scanner(self) -> None:

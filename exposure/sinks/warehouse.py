@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exposure.operators.merge import first_per_key, insert_new
 from exposure.sinks.tables import (
@@ -78,6 +79,31 @@ class Warehouse:
                 else insert_new(stored, df, keys, order))
         rows.write.mode("append").parquet(self.path(name))
 
+    def insert_new_events(self, name: str, df: DataFrame, key: str = "create_at_nano") -> None:
+        """Primary-key insert into an event table partitioned by event date.
+
+        The stored side of the anti-join is bounded to the key range of the
+        batch (one aggregated row read on the driver): the date bounds prune
+        partitions and the key bounds skip row groups, so a load reads only
+        the days its events fall in, however long the history.
+        """
+        nanos = F.col(key)
+        day = F.to_date(F.timestamp_micros(F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")))
+        batch = df.withColumn("event_date", day)
+        stored = self.read(name)
+        if stored is None:
+            rows = first_per_key(batch, [key])
+        else:
+            lo, hi = batch.agg(F.min(key), F.max(key)).first()
+            if lo is None:
+                return
+            bounds = F.lit(lo), F.lit(hi)
+            lo_day, hi_day = (F.to_date(F.timestamp_micros(F.lit(v // 1000))) for v in (lo, hi))
+            window = stored.where(F.col("event_date").between(lo_day, hi_day)
+                                  & nanos.between(*bounds)).select(key)
+            rows = insert_new(window, batch, [key])
+        rows.write.mode("append").partitionBy("event_date").parquet(self.path(name))
+
     def append_evolving(self, name: str, df: DataFrame) -> DataFrame:
         """Append a batch that may carry columns the stored table lacks.
 

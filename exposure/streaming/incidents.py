@@ -49,10 +49,10 @@ def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
         wh.insert_new("event_quarantine", rejected, ["create_at_nano", "reason"])
         loadable = tag_rejects(batch, nz.event_load_reject_rules())
         events = loadable.where(~F.col("rejected")).drop("reason", "rejected")
-        wh.insert_new("incident_log", incident_log_rows(events), ["create_at_nano"])
-        wh.insert_new("incident", nz.normalize_incidents(events), ["create_at_nano"])
-        wh.insert_new("asset_events", nz.normalize_asset_events(events), ["create_at_nano"])
-        wh.insert_new("impersonations", nz.normalize_impersonations(events), ["create_at_nano"])
+        wh.insert_new_events("incident_log", incident_log_rows(events))
+        wh.insert_new_events("incident", nz.normalize_incidents(events))
+        wh.insert_new_events("asset_events", nz.normalize_asset_events(events))
+        wh.insert_new_events("impersonations", nz.normalize_impersonations(events))
     finally:
         batch.unpersist()
 
