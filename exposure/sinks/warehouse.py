@@ -22,6 +22,17 @@ from exposure.sinks.tables import (
 )
 
 
+# Rows per event-table file, and the most tasks one month of a load is spread over.
+ROWS_PER_FILE = 1_000_000
+MAX_MONTH_BUCKETS = 1024
+
+
+def _month_of(nanos):
+    """First day of the UTC month of a nanosecond epoch."""
+    micros = F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")
+    return F.trunc(F.to_date(F.timestamp_micros(micros)), "month")
+
+
 class Warehouse:
     """Stored tables of one deployment, each a folder ``root/name``."""
 
@@ -80,29 +91,41 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(name))
 
     def insert_new_events(self, name: str, df: DataFrame, key: str = "create_at_nano") -> None:
-        """Primary-key insert into an event table partitioned by event date.
-
-        The stored side of the anti-join is bounded to the key range of the
-        batch (one aggregated row read on the driver): the date bounds prune
-        partitions and the key bounds skip row groups, so a load reads only
-        the days its events fall in, however long the history.
+        """Primary-key insert into an event table partitioned by event month.
+
+        One small aggregate of the batch (row count and key range, read on the
+        driver) drives the load: the stored side of the anti-join is bounded
+        to the batch's months and keys (partition pruning and row-group
+        skipping, so an incremental load reads only the current month's keys,
+        however long the history), and each month is written as about one
+        file per ``ROWS_PER_FILE`` rows, spread over as many tasks.
         """
         nanos = F.col(key)
-        day = F.to_date(F.timestamp_micros(F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")))
-        batch = df.withColumn("event_date", day)
+        batch = df.withColumn("event_month", _month_of(nanos)).persist()
+        try:
+            self._insert_events(name, batch, key)
+        finally:
+            batch.unpersist()
+
+    def _insert_events(self, name: str, batch: DataFrame, key: str) -> None:
+        nanos = F.col(key)
+        lo, hi, count = batch.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+        if not count:
+            return
         stored = self.read(name)
-        if stored is None:
-            rows = first_per_key(batch, [key])
-        else:
-            lo, hi = batch.agg(F.min(key), F.max(key)).first()
-            if lo is None:
-                return
-            bounds = F.lit(lo), F.lit(hi)
-            lo_day, hi_day = (F.to_date(F.timestamp_micros(F.lit(v // 1000))) for v in (lo, hi))
-            window = stored.where(F.col("event_date").between(lo_day, hi_day)
-                                  & nanos.between(*bounds)).select(key)
-            rows = insert_new(window, batch, [key])
-        rows.write.mode("append").partitionBy("event_date").parquet(self.path(name))
+        # Feed rows sharing an event key are copies: the distinct rows are one per key.
+        rows = batch.distinct()
+        if stored is not None:
+            lo_month, hi_month = (_month_of(F.lit(v)) for v in (lo, hi))
+            window = stored.where(F.col("event_month").between(lo_month, hi_month)
+                                  & nanos.between(F.lit(lo), F.lit(hi))).select(key)
+            rows = rows.join(window, key, "left_anti")
+        months = max(1, (hi - lo) // (31 * 86_400_000_000_000) + 1)
+        buckets = int(min(MAX_MONTH_BUCKETS, max(1, -(-count // (months * ROWS_PER_FILE)))))
+        spread = F.pmod(F.xxhash64(nanos), F.lit(buckets))
+        (rows.repartition(F.col("event_month"), spread)
+         .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+         .partitionBy("event_month").parquet(self.path(name)))
 
     def append_evolving(self, name: str, df: DataFrame) -> DataFrame:
         """Append a batch that may carry columns the stored table lacks.
