@@ -78,6 +78,16 @@ WHERE cve_id IS NULL OR cve_id = 'N/A' GROUP BY severity
 """
 
 
+EXPOSURE_BY_GROUP_SEVERITY_SQL = f"""
+SELECT group_name, severity,
+       count(*) FILTER (WHERE source_detection = 'BOTH') AS both_rows,
+       count(*) FILTER (WHERE source_detection = 'SCANNER_ONLY') AS scanner_only_rows,
+       count(*) FILTER (WHERE source_detection = 'AGENT_ONLY') AS agent_only_rows,
+       count(*) AS total_rows
+FROM ({UNIFIED_FACT_SQL}) GROUP BY group_name, severity
+"""
+
+
 def _kpi_before(day: str, lo: str) -> str:
     stamp = f"TIMESTAMPTZ '{day}+00'"
     fact = f"""

@@ -59,6 +59,7 @@ CASES = [
     (integration.mitigation_kpi, integration_sql.MITIGATION_KPI_SQL, False),
     (integration.coverage_gap_by_group, integration_sql.COVERAGE_GAP_SQL, False),
     (integration.no_cve_counts, integration_sql.NO_CVE_COUNTS_SQL, False),
+    (integration.exposure_by_group_severity, integration_sql.EXPOSURE_BY_GROUP_SEVERITY_SQL, False),
     (integration.mitigation_evolution, integration_sql.MITIGATION_EVOLUTION_SQL, True),
     (scanner.severity_summary, scanner_sql.SEVERITY_SUMMARY_SQL, True),
     (scanner.critical_open_cves, scanner_sql.CRITICAL_OPEN_CVES_SQL, True),
