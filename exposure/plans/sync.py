@@ -32,6 +32,7 @@ from exposure.operators import reports as rp
 from exposure.operators.incremental import DEFAULT_CURSOR_NANO, high_water_mark, refresh_waiting_tasks
 from exposure.operators.merge import (
     insert_new,
+    purge_tasks,
     replace_changed_endpoints,
     run_audit,
     tag_rejects,
@@ -42,6 +43,7 @@ from exposure.operators.merge import (
 from exposure.plans.agent import ACTIVE_COLUMNS, active_reject_rules
 from exposure.plans.inputs import DEFAULT_AS_OF, Inputs
 from exposure.session import work_dir
+from exposure.sinks.tables import export_csv
 from exposure.sinks.warehouse import Warehouse
 
 UTC = dt.timezone.utc
@@ -77,7 +79,9 @@ class AgentSync:
                           nz.group_memberships(i.agent_groups, i.group_members, i.agent_endpoints))
 
     def software(self) -> None:
+        """Overwrite the installed-software table and export it as a quoted CSV with a header."""
         self.wh.overwrite("software_inventory", nz.software_inventory(self.inputs.software_versions))
+        export_csv(self.wh.read("software_inventory"), self.wh.path("software_inventory_csv"))
 
     def apps(self) -> None:
         self.wh.overwrite("apps", nz.normalize_apps(self.inputs.app_scores))
@@ -143,6 +147,18 @@ class AgentSync:
         updated = update_tasks(stored, nz.normalize_tasks(self.inputs.task_events))
         self.wh.switch("tasks", updated.drop("stored_updateatnano"))
 
+    def purge_tasks(self, since: dt.datetime, automation_id: int | None = None) -> None:
+        """Rewrite the tasks table without tasks created after ``since`` that are still
+        waiting or belong to ``automation_id``."""
+        stored = self.wh.read("tasks")
+        if stored is not None:
+            self.wh.switch("tasks", purge_tasks(stored, since, automation_id))
+
+    def reboot_audit(self) -> None:
+        """Replace the daily audit of hosts waiting for a reboot."""
+        i = self.inputs
+        self.wh.overwrite("reboot_audit", rp.pending_reboots(i.task_events, i.agent_endpoints, self.as_of))
+
     # -- event feed
     def _events_since(self, table: str, types: tuple[str, ...], start: dt.datetime | None,
                       end: dt.datetime | None, saved_cursor: int | None = None) -> DataFrame:
@@ -244,7 +260,7 @@ PROFILES: dict[str, tuple[str, ...]] = {
     "initial": ("endpoints", "groups", "tasks", "vulnerabilities", "patches", "incidents",
                 "asset_events", "impersonations", "apps"),
     "all": ("endpoints", "groups", "vulnerabilities", "tasks", "patches", "incidents", "apps"),
-    "refresh": ("endpoints", "groups", "patches", "apps", "waiting_tasks"),
+    "refresh": ("endpoints", "groups", "software", "patches", "apps", "waiting_tasks", "reboot_audit"),
     "active": ("endpoints", "active_vulnerabilities"),
     "incremental": ("tasks", "incidents"),
     "scanner": ("scanner",),
@@ -323,7 +339,7 @@ _TABLES_OF = {
                 "impersonations", "apps"),
     "all": ("endpoints", "groups", "endpoint_groups", "active_vulnerabilities", "tasks", "patches",
             "incident", "apps"),
-    "refresh": ("endpoints", "groups", "patches", "apps", "tasks"),
+    "refresh": ("endpoints", "groups", "software_inventory", "patches", "apps", "tasks", "reboot_audit"),
     "active": ("endpoints", "active_vulnerabilities"),
     "incremental": ("tasks", "incident"),
     "scanner": ("scanner_assets", "scanner_findings", "unified_assets"),

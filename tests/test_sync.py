@@ -52,3 +52,32 @@ def test_failed_step_is_audited_and_the_run_continues(spark, tiny):
     endpoints = spark.read.parquet(f"{root}/endpoints")
     assert endpoints.count() > 0
     assert audit.where(F.col("errors") == "No Errors").count() == 0
+
+
+def test_purge_and_reboot_audit_steps(spark, tiny):
+    sync = AgentSync(spark, tiny, work_dir(spark, "test-purge"))
+    sync.tasks()
+    before = sync.wh.read("tasks")
+    since = dt.datetime(2024, 12, 1, tzinfo=UTC)
+    doomed = before.where((F.col("hcreateat") > F.lit(since.replace(tzinfo=None)))
+                          & ((F.col("task_status") == "Waiting") | (F.col("automation_id") == 8001))).count()
+    sync.purge_tasks(since, 8001)
+    assert sync.wh.read("tasks").count() == before.count() - doomed
+    sync.reboot_audit()
+    audit = sync.wh.read("reboot_audit")
+    assert audit.columns == ["endpoint_id", "hostname", "pending_reboot_since", "days_pending"]
+
+
+def test_mitigation_report_csvs_read_back(spark, tiny):
+    from exposure.plans.mitigation import mitigation_pairs_from_tables, run_mitigation_report
+    from exposure.plans.inputs import Inputs
+    from exposure.sources import read_report_csv
+
+    paths = run_mitigation_report(spark, tiny, work_dir(spark, "test-report"))
+    expected = mitigation_pairs_from_tables(Inputs(spark, tiny))
+    back = read_report_csv(spark, paths["mitigation_time"],
+                           ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in expected.schema))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+    vulns = spark.read.option("header", True).option("multiLine", True).option("escape", '"') \
+        .csv(paths["vulnerabilities_dedup"])
+    assert vulns.count() == vulns.select("endpoint_hash", "cve").distinct().count()
