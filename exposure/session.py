@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +68,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(*actions: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions (such as writes of different tables) at once.
+
+    Each action submits its own jobs from its own thread, so small jobs share
+    the cluster instead of waiting for each other. Results come back in
+    order; the first error is raised after all actions have finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        wait(futures)
+    return [f.result() for f in futures]

@@ -18,6 +18,7 @@ from exposure.functions import ms_to_ts
 from exposure.operators import normalize as nz
 from exposure.operators.merge import tag_rejects
 from exposure.schemas import RAW_DDL
+from exposure.session import run_concurrently
 from exposure.sinks.warehouse import Warehouse
 
 INCIDENT_LOG_COLUMNS = ["create_at_nano", "event_type", "endpoint_id", "endpoint_hash", "asset",
@@ -41,8 +42,9 @@ def incident_log_rows(events: DataFrame) -> DataFrame:
 def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
     """Store one micro-batch: each table gets the keys it does not hold yet.
 
-    The batch is cached once for the five tables it feeds; a batch read from
-    fewer files than the cluster has cores is first spread over all of them.
+    The batch is cached once for the five tables it feeds, which are written
+    concurrently; a batch read from fewer files than the cluster has cores is
+    first spread over all of them.
     """
     cores = batch.sparkSession.sparkContext.defaultParallelism
     if batch.rdd.getNumPartitions() < cores:
@@ -53,13 +55,15 @@ def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
         rejected = tagged.where(F.col("rejected")).select(
             F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
             F.col("incidentEventType").alias("event_type"), "reason")
-        wh.insert_new("event_quarantine", rejected, ["create_at_nano", "reason"])
         loadable = tag_rejects(batch, nz.event_load_reject_rules())
         events = loadable.where(~F.col("rejected")).drop("reason", "rejected")
-        wh.insert_new_events("incident_log", incident_log_rows(events))
-        wh.insert_new_events("incident", nz.normalize_incidents(events))
-        wh.insert_new_events("asset_events", nz.normalize_asset_events(events))
-        wh.insert_new_events("impersonations", nz.normalize_impersonations(events))
+        run_concurrently(
+            lambda: wh.insert_new("event_quarantine", rejected, ["create_at_nano", "reason"]),
+            lambda: wh.insert_new_events("incident_log", incident_log_rows(events)),
+            lambda: wh.insert_new_events("incident", nz.normalize_incidents(events)),
+            lambda: wh.insert_new_events("asset_events", nz.normalize_asset_events(events)),
+            lambda: wh.insert_new_events("impersonations", nz.normalize_impersonations(events)),
+        )
     finally:
         batch.unpersist()
 
