@@ -42,7 +42,7 @@ from exposure.operators.merge import (
 )
 from exposure.plans.agent import ACTIVE_COLUMNS, active_reject_rules
 from exposure.plans.inputs import DEFAULT_AS_OF, Inputs
-from exposure.session import work_dir
+from exposure.session import run_concurrently, work_dir
 from exposure.sinks.tables import export_csv
 from exposure.sinks.warehouse import Warehouse
 
@@ -61,22 +61,27 @@ class AgentSync:
 
     # -- inventory
     def endpoints(self) -> None:
+        """Inventory snapshot, status history and the key-only endpoint tables, written concurrently."""
         raw = self.inputs.agent_endpoints
-        self.wh.overwrite("endpoints", nz.normalize_endpoints(raw), skip_if_empty=True)
         status = nz.endpoint_status(raw, self.as_of).withColumn("run_date", F.to_date("runtime"))
-        self.wh.append("endpoints_status", status, ["run_date"])
-        self.wh.insert_new("endpoint_attributes", nz.normalize_attributes(raw),
-                           ["endpoint_id", "attribute_name", "attribute_value"])
-        self.wh.insert_new("endpoint_exploitability_factors", nz.exploitability_factors(raw),
-                           ["endpoint_id", "risk_factor_term"])
-        self.wh.insert_new("endpoint_impact_factors", nz.impact_factors(raw),
-                           ["endpoint_id", "risk_factor_term"])
+        run_concurrently(
+            lambda: self.wh.overwrite("endpoints", nz.normalize_endpoints(raw), skip_if_empty=True),
+            lambda: self.wh.append("endpoints_status", status, ["run_date"]),
+            lambda: self.wh.insert_new("endpoint_attributes", nz.normalize_attributes(raw),
+                                       ["endpoint_id", "attribute_name", "attribute_value"]),
+            lambda: self.wh.insert_new("endpoint_exploitability_factors", nz.exploitability_factors(raw),
+                                       ["endpoint_id", "risk_factor_term"]),
+            lambda: self.wh.insert_new("endpoint_impact_factors", nz.impact_factors(raw),
+                                       ["endpoint_id", "risk_factor_term"]),
+        )
 
     def groups(self) -> None:
         i = self.inputs
-        self.wh.overwrite("groups", nz.normalize_groups(i.agent_groups, i.group_members))
-        self.wh.overwrite("endpoint_groups",
-                          nz.group_memberships(i.agent_groups, i.group_members, i.agent_endpoints))
+        run_concurrently(
+            lambda: self.wh.overwrite("groups", nz.normalize_groups(i.agent_groups, i.group_members)),
+            lambda: self.wh.overwrite("endpoint_groups",
+                                      nz.group_memberships(i.agent_groups, i.group_members,
+                                                           i.agent_endpoints)))
 
     def software(self) -> None:
         """Overwrite the installed-software table and export it as a quoted CSV with a header."""
