@@ -7,7 +7,7 @@ code generation; none is a Python UDF.
 from exposure.functions.arrays import first_element, last_containing
 from exposure.functions.hosts import business_group, host_key, link_key
 from exposure.functions.scores import cvss_band, round_half_up, scanner_severity_name
-from exposure.functions.text import scrub
+from exposure.functions.text import advisory_link, person_name, scrub
 from exposure.functions.time import (
     days_between,
     epoch_any_to_time,
@@ -17,6 +17,8 @@ from exposure.functions.time import (
 )
 
 __all__ = [
+    "advisory_link",
+    "person_name",
     "business_group",
     "cvss_band",
     "days_between",

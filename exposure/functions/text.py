@@ -45,3 +45,16 @@ def scrub(col: Column, profile: str) -> Column:
     if profile == "inventory_version":
         return F.translate(col, ",", ".")
     raise ValueError(f"unknown clean-up profile: {profile}")
+
+
+def advisory_link(base_url: str, vulnerability_id: Column, cve: Column) -> Column:
+    """Link to a vulnerability's advisory page: base URL, vulnerability id, '/', CVE.
+
+    NULL when either part is missing, so a broken link is never stored.
+    """
+    return F.concat(F.lit(base_url), vulnerability_id.cast("string"), F.lit("/"), cve)
+
+
+def person_name(first: Column, last: Column) -> Column:
+    """'First Last', or '' when either part is missing."""
+    return F.when(first.isNotNull() & last.isNotNull(), F.concat_ws(" ", first, last)).otherwise(F.lit(""))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure.functions import last_containing, ms_to_ts, nanos_to_ts, scrub
+from exposure.functions.text import person_name
 from exposure.functions.time import ts_literal
 
 VULNERABILITY_TYPES = ("DetectedVulnerability", "MitigatedVulnerability")
@@ -356,8 +357,7 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
         F.when(is_script | is_activate, F.lit(""))
         .when(package_ok, scrub(message, "task_message")).otherwise(F.lit(""))
         .alias("message_status"),
-        F.when(first.isNotNull() & last.isNotNull(), F.concat_ws(" ", first, last))
-        .otherwise(F.lit("")).alias("username"),
+        person_name(first, last).alias("username"),
         _or_empty(t["automation"]["automationOrganizationTeam"]["organizationTeamName"]).alias("team"),
         _or_empty(t["automationRun"]["automationRunSequence"]).alias("run_sequence"),
         _or_empty(F.col("endpoint.endpointStatus.endpointStatusName")).alias("asset_status"),

@@ -558,3 +558,38 @@ def approx_hosts_per_cve(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return d.groupBy("cve").agg(
         F.approx_count_distinct("endpoint_id", rsd).alias("hosts"),
         F.countDistinct("analyticsEventCreatedAtNano").alias("detections"))
+
+
+# --------------------------------------------------------------------------- generic
+
+def record_counts(df: DataFrame, where: F.Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Row count of a table, optionally filtered and grouped (one row per group)."""
+    rows = df if where is None else df.where(where)
+    if by:
+        return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def keyset_slice(df: DataFrame, key: str, after, size: int, descending: bool = False) -> DataFrame:
+    """The next ``size`` rows beyond ``after`` in key order (ascending, or descending).
+
+    A top-k per partition and one merge: no global sort of the table.
+    """
+    if descending:
+        rows = df if after is None else df.where(F.col(key) < F.lit(after))
+        return rows.orderBy(F.desc(key)).limit(size)
+    rows = df if after is None else df.where(F.col(key) > F.lit(after))
+    return rows.orderBy(F.asc(key)).limit(size)
+
+
+# The key of one incident in the incident export.
+INCIDENT_EXPORT_KEY = ["assetid", "asset", "cve", "eventType", "publisher", "apporso", "eventcreatedat",
+                       "eventupdatedat"]
+
+
+def dedupe_incidents(export: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
+    """The first row of each incident of the incident export (its eight-column key).
+
+    Without an order the rows of a key are taken to be copies.
+    """
+    return first_per_key(export, INCIDENT_EXPORT_KEY, order)

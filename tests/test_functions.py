@@ -73,3 +73,12 @@ def test_last_containing_picks_last_match(spark):
                                "a array<struct<n:string,i:string>>")
     got = [r[0] for r in df.select(last_containing(F.col("a"), "n", "patchIds")["i"]).collect()]
     assert got == ["9", None, None]
+
+
+def test_advisory_link_and_person_name(spark):
+    from exposure.functions.text import advisory_link, person_name
+    df = spark.createDataFrame([(12, "CVE-1", "Ana", "Diaz"), (None, "CVE-2", "Ana", None)],
+                               "v long, c string, f string, l string")
+    rows = df.select(advisory_link("https://advisories.example/v/", F.col("v"), F.col("c")),
+                     person_name(F.col("f"), F.col("l"))).collect()
+    assert [tuple(r) for r in rows] == [("https://advisories.example/v/12/CVE-1", "Ana Diaz"), (None, "")]

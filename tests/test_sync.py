@@ -81,3 +81,38 @@ def test_mitigation_report_csvs_read_back(spark, tiny):
     vulns = spark.read.option("header", True).option("multiLine", True).option("escape", '"') \
         .csv(paths["vulnerabilities_dedup"])
     assert vulns.count() == vulns.select("endpoint_hash", "cve").distinct().count()
+
+
+def test_report_from_landed_incident_csv(spark, tiny):
+    from exposure.operators.reports import keyset_slice, record_counts
+    from exposure.plans.inputs import Inputs
+    from exposure.plans.mitigation import mitigation_report_from_csv
+    from exposure.sinks.tables import export_csv
+
+    inputs = Inputs(spark, tiny)
+    ev = inputs.agent_events.where(F.col("incidentEventType").isin("DetectedVulnerability",
+                                                                    "MitigatedVulnerability"))
+    export = ev.select(
+        F.col("endpoint.endpointId").alias("assetid"), F.col("endpoint.endpointName").alias("asset"),
+        F.col("vulnerability.vulnerabilityExternalReference.externalReferenceExternalId").alias("cve"),
+        F.col("vulnerability.vulnerabilitySensitivityLevel.sensitivityLevelName").alias("severity"),
+        F.col("incidentEventType").alias("eventType"), F.lit("p").alias("publisher"),
+        F.lit("app").alias("apporso"), F.lit(1).alias("threatLevelId"), F.lit(1.0).alias("vulV3exploitlevel"),
+        F.lit(5.0).alias("vulv3basescore"), F.lit(0).cast("long").alias("patchId"),
+        F.lit("text, with comma").alias("vulsummary"),
+        F.col("analyticsEventCreatedAt").alias("eventcreatedat"),
+        F.col("analyticsEventUpdatedAt").alias("eventupdatedat"))
+    path = work_dir(spark, "test-incident-csv")
+    export_csv(export.unionByName(export.limit(20)), path)
+    pairs = mitigation_report_from_csv(spark, path, inputs.agent_endpoints)
+    m = export.distinct().join(inputs.agent_endpoints.select(F.col("endpointId").alias("assetid")),
+                               "assetid", "left_semi").where(F.col("cve").isNotNull())
+    mit = m.where(F.col("eventType") == "MitigatedVulnerability").alias("m")
+    det = m.where(F.col("eventType") == "DetectedVulnerability").alias("d")
+    brute = mit.join(det, (F.col("m.assetid") == F.col("d.assetid")) & (F.col("m.cve") == F.col("d.cve")))
+    assert pairs.count() == brute.count()
+    counts = {r.eventType: r.rows for r in record_counts(export, by=["eventType"]).collect()}
+    assert sum(counts.values()) == export.count()
+    page = keyset_slice(export, "eventcreatedat", None, 5, descending=True).collect()
+    assert [r.eventcreatedat for r in page] == sorted((r[0] for r in export.select("eventcreatedat").collect()),
+                                                      reverse=True)[:5]
