@@ -12,8 +12,10 @@ Load modes per table:
 * the status history is appended, partitioned by run date, and never cleared;
 * key-only tables (attributes, risk factors, events) get a primary-key
   insert: only keys not yet stored, the first row of each key;
+* the tasks table is month-partitioned: versions are appended, updates
+  rewrite only the months of the runs they touch;
 * tables rewritten from their own contents (active vulnerabilities, patches,
-  tasks, scanner tables) are written as a new version and switched.
+  scanner tables) are written as a new version and switched.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure.functions.time import to_nanos
+from exposure.functions.time import to_nanos, ts_literal
 from exposure.operators import normalize as nz
 from exposure.operators import reports as rp
 from exposure.operators.incremental import DEFAULT_CURSOR_NANO, high_water_mark, refresh_waiting_tasks
@@ -47,6 +49,7 @@ from exposure.sinks.tables import export_csv
 from exposure.sinks.warehouse import Warehouse
 
 UTC = dt.timezone.utc
+TASK_PARTITION = "created_month"
 
 
 class AgentSync:
@@ -125,15 +128,20 @@ class AgentSync:
                                                             key="endpoint_hash"))
 
     # -- tasks
+    # The tasks table is partitioned by the month its run was created; all
+    # versions of a run share that month, so a change to a run touches one
+    # partition and only the months of changed runs are rewritten.
+
+    def _task_months(self, stored: DataFrame, runs: DataFrame) -> list:
+        """Partition values holding any of the given runs (a bounded list of months)."""
+        return [r[0] for r in stored.join(runs.select("createatnano").distinct(), "createatnano",
+                                          "left_semi").select(TASK_PARTITION).distinct().collect()]
+
     def tasks(self) -> None:
-        """Insert task versions not stored yet; commit the load as one table version."""
-        incoming = nz.normalize_tasks(self.inputs.task_events)
-        stored = self.wh.read("tasks")
-        if stored is None:
-            self.wh.switch("tasks", incoming.dropDuplicates(["updateatnano"]))
-            return
-        fresh = insert_new(stored, incoming, ["updateatnano"])
-        self.wh.switch("tasks", stored.unionByName(fresh))
+        """Append task versions not stored yet (one write, committed as a whole)."""
+        self.wh.insert_new_events("tasks", nz.normalize_tasks(self.inputs.task_events),
+                                  key="updateatnano", partition_key="createatnano",
+                                  partition_col=TASK_PARTITION)
 
     def waiting_tasks(self, days: int = 7) -> None:
         """Re-read the last ``days`` days for recently waiting automations and update their runs."""
@@ -141,23 +149,32 @@ class AgentSync:
         if stored is None:
             return
         incoming = nz.normalize_tasks(self.inputs.task_events)
-        refreshed = refresh_waiting_tasks(stored, incoming, self.as_of, days)
-        self.wh.switch("tasks", refreshed.drop("stored_updateatnano"))
+        lo = ts_literal(self.as_of - dt.timedelta(days=days))
+        recent = stored.where(F.col("hcreateat") >= lo)
+        self.wh.rewrite_partitions(
+            "tasks", TASK_PARTITION, self._task_months(stored, recent),
+            lambda part: refresh_waiting_tasks(part, incoming, self.as_of, days)
+            .drop("stored_updateatnano"))
 
     def task_updates(self) -> None:
-        """Apply late status changes from the feed to every stored run."""
+        """Apply late status changes from the feed to the stored runs they concern."""
         stored = self.wh.read("tasks")
         if stored is None:
             return
-        updated = update_tasks(stored, nz.normalize_tasks(self.inputs.task_events))
-        self.wh.switch("tasks", updated.drop("stored_updateatnano"))
+        incoming = nz.normalize_tasks(self.inputs.task_events)
+        self.wh.rewrite_partitions(
+            "tasks", TASK_PARTITION, self._task_months(stored, incoming),
+            lambda part: update_tasks(part, incoming).drop("stored_updateatnano"))
 
     def purge_tasks(self, since: dt.datetime, automation_id: int | None = None) -> None:
         """Rewrite the tasks table without tasks created after ``since`` that are still
-        waiting or belong to ``automation_id``."""
+        waiting or belong to ``automation_id`` (only months after ``since`` change)."""
         stored = self.wh.read("tasks")
-        if stored is not None:
-            self.wh.switch("tasks", purge_tasks(stored, since, automation_id))
+        if stored is None:
+            return
+        later = stored.where(F.col("hcreateat") > ts_literal(since))
+        self.wh.rewrite_partitions("tasks", TASK_PARTITION, self._task_months(stored, later),
+                                   lambda part: purge_tasks(part, since, automation_id))
 
     def reboot_audit(self) -> None:
         """Replace the daily audit of hosts waiting for a reboot."""

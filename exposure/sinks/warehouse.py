@@ -7,12 +7,13 @@ new versions and switched, and date-keyed tables replace single partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure.operators.merge import first_per_key, insert_new
+from exposure.session import materialize
 from exposure.sinks.tables import (
     append_partitioned,
     current_version,
@@ -90,7 +91,9 @@ class Warehouse:
                 else insert_new(stored, df, keys, order))
         rows.write.mode("append").parquet(self.path(name))
 
-    def insert_new_events(self, name: str, df: DataFrame, key: str = "create_at_nano") -> None:
+    def insert_new_events(self, name: str, df: DataFrame, key: str = "create_at_nano",
+                          partition_key: str | None = None,
+                          partition_col: str = "event_month") -> None:
         """Primary-key insert into an event table partitioned by event month.
 
         One small aggregate of the batch (row count and key range, read on the
@@ -100,32 +103,55 @@ class Warehouse:
         however long the history), and each month is written as about one
         file per ``ROWS_PER_FILE`` rows, spread over as many tasks.
         """
-        nanos = F.col(key)
-        batch = df.withColumn("event_month", _month_of(nanos)).persist()
+        pkey = partition_key or key
+        batch = df.withColumn(partition_col, _month_of(F.col(pkey))).persist()
         try:
-            self._insert_events(name, batch, key)
+            self._insert_events(name, batch, key, pkey, partition_col)
         finally:
             batch.unpersist()
 
-    def _insert_events(self, name: str, batch: DataFrame, key: str) -> None:
+    def _insert_events(self, name: str, batch: DataFrame, key: str, pkey: str, pcol: str) -> None:
         nanos = F.col(key)
-        lo, hi, count = batch.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+        lo, hi, plo, phi, count = batch.agg(F.min(key), F.max(key), F.min(pkey), F.max(pkey),
+                                            F.count(F.lit(1))).first()
         if not count:
             return
         stored = self.read(name)
         # Feed rows sharing an event key are copies: the distinct rows are one per key.
         rows = batch.distinct()
         if stored is not None:
-            lo_month, hi_month = (_month_of(F.lit(v)) for v in (lo, hi))
-            window = stored.where(F.col("event_month").between(lo_month, hi_month)
+            lo_month, hi_month = (_month_of(F.lit(v)) for v in (plo, phi))
+            window = stored.where(F.col(pcol).between(lo_month, hi_month)
                                   & nanos.between(F.lit(lo), F.lit(hi))).select(key)
             rows = rows.join(window, key, "left_anti")
-        months = max(1, (hi - lo) // (31 * 86_400_000_000_000) + 1)
+        months = max(1, (phi - plo) // (31 * 86_400_000_000_000) + 1)
         buckets = int(min(MAX_MONTH_BUCKETS, max(1, -(-count // (months * ROWS_PER_FILE)))))
         spread = F.pmod(F.xxhash64(nanos), F.lit(buckets))
-        (rows.repartition(F.col("event_month"), spread)
+        (rows.repartition(F.col(pcol), spread)
          .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
-         .partitionBy("event_month").parquet(self.path(name)))
+         .partitionBy(pcol).parquet(self.path(name)))
+
+    def rewrite_partitions(self, name: str, partition_col: str, values: Sequence,
+                           transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Recompute only the given partitions of a partitioned table.
+
+        ``transform`` maps the stored rows of those partitions to their new
+        rows (keeping ``partition_col``). The result is staged as a table
+        first, so the replacement never reads what it overwrites; a partition
+        left without rows is overwritten with an empty file.
+        """
+        values = list(values)
+        stored = self.read(name)
+        if stored is None or not values:
+            return
+        staged = materialize(transform(stored.where(F.col(partition_col).isin(values))),
+                             f"{name}-rewrite")
+        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        self.replace_partitions(name, staged, [partition_col])
+        for value in values:
+            if value not in present:
+                (staged.limit(0).drop(partition_col).write.mode("overwrite")
+                 .parquet(f"{self.path(name)}/{partition_col}={value}"))
 
     def append_evolving(self, name: str, df: DataFrame) -> DataFrame:
         """Append a batch that may carry columns the stored table lacks.

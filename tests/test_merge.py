@@ -134,3 +134,14 @@ def test_evolving_append_reads_old_rows_with_nulls(spark):
     wh.append("t", spark.createDataFrame([(1, "a")], "k long, v string"))
     table = wh.append_evolving("t", spark.createDataFrame([(2, "b", "new")], "k long, v string, extra string"))
     assert sorted(tuple(r) for r in table.select("k", "v", "extra").collect()) == [(1, "a", None), (2, "b", "new")]
+
+
+def test_rewrite_partitions_touches_only_given_months(spark):
+    wh = Warehouse(spark, work_dir(spark, "test-rewrite"))
+    rows = [(dt.date(2024, 11, 1), 1, "a"), (dt.date(2024, 11, 1), 2, "b"), (dt.date(2024, 12, 1), 3, "c")]
+    wh.append("t", spark.createDataFrame(rows, "m date, k long, v string"), ["m"])
+    wh.rewrite_partitions("t", "m", [dt.date(2024, 11, 1)],
+                          lambda part: part.withColumn("v", F.upper("v")))
+    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(1, "A"), (2, "B"), (3, "c")]
+    wh.rewrite_partitions("t", "m", [dt.date(2024, 12, 1)], lambda part: part.where(F.lit(False)))
+    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(1, "A"), (2, "B")]

@@ -61,8 +61,9 @@ def test_purge_and_reboot_audit_steps(spark, tiny):
     since = dt.datetime(2024, 12, 1, tzinfo=UTC)
     doomed = before.where((F.col("hcreateat") > F.lit(since.replace(tzinfo=None)))
                           & ((F.col("task_status") == "Waiting") | (F.col("automation_id") == 8001))).count()
+    total = before.count()
     sync.purge_tasks(since, 8001)
-    assert sync.wh.read("tasks").count() == before.count() - doomed
+    assert sync.wh.read("tasks").count() == total - doomed
     sync.reboot_audit()
     audit = sync.wh.read("reboot_audit")
     assert audit.columns == ["endpoint_id", "hostname", "pending_reboot_since", "days_pending"]
@@ -116,3 +117,30 @@ def test_report_from_landed_incident_csv(spark, tiny):
     page = keyset_slice(export, "eventcreatedat", None, 5, descending=True).collect()
     assert [r.eventcreatedat for r in page] == sorted((r[0] for r in export.select("eventcreatedat").collect()),
                                                       reverse=True)[:5]
+
+
+def test_month_scoped_task_updates_equal_whole_table_update(spark, tiny):
+    from exposure.operators import normalize as nz
+    from exposure.operators.merge import update_tasks
+
+    sync = AgentSync(spark, tiny, work_dir(spark, "test-task-months"))
+    tasks = nz.normalize_tasks(sync.inputs.task_events)
+    stored = tasks.where(F.col("hupdateat") < F.lit(dt.datetime(2024, 10, 1)))
+    sync.wh.insert_new_events("tasks", stored, key="updateatnano", partition_key="createatnano",
+                              partition_col="created_month")
+    sync.task_updates()
+    got = sorted(tuple(r) for r in sync.wh.read("tasks").drop("created_month").select(*tasks.columns).collect())
+    expected = sorted(tuple(r) for r in update_tasks(stored, tasks).select(*tasks.columns).collect())
+    assert got == expected
+
+
+def test_purge_that_empties_a_month(spark, tiny):
+    sync = AgentSync(spark, tiny, work_dir(spark, "test-purge-all"))
+    sync.tasks()
+    since = dt.datetime(2024, 12, 1, tzinfo=UTC)
+    sync.purge_tasks(since)
+    sync.purge_tasks(since, None)
+    left = sync.wh.read("tasks")
+    assert left.where((F.col("hcreateat") > F.lit(dt.datetime(2024, 12, 1)))
+                      & (F.col("task_status") == "Waiting")).count() == 0
+    assert left.count() > 0
