@@ -593,3 +593,22 @@ def dedupe_incidents(export: DataFrame, order: Sequence[str] | None = None) -> D
     Without an order the rows of a key are taken to be copies.
     """
     return first_per_key(export, INCIDENT_EXPORT_KEY, order)
+
+
+def scanner_coverage_by_subnet(assets: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Stored scanner assets per /24 network of their address, and how many of them no
+    agent endpoint covers (no endpoint shares the asset's host key).
+
+    Assets without an IPv4 address form the NULL subnet. The agent side is
+    reduced to its distinct host keys before the join.
+    """
+    from exposure.functions import link_key
+
+    keys = (endpoints.select(link_key(F.col("endpointName")).alias("_key")).where(F.col("_key").isNotNull())
+            .distinct().withColumn("_covered", F.lit(True)))
+    prefix = F.regexp_extract(F.col("ip_address"), r"^(\d+\.\d+\.\d+)\.\d+$", 1)
+    subnet = F.when(prefix != "", F.concat(prefix, F.lit(".0/24")))
+    tagged = assets.select(subnet.alias("subnet"), link_key(F.col("hostname")).alias("_key"))
+    return (tagged.join(keys, "_key", "left").groupBy("subnet").agg(
+        F.count(F.lit(1)).alias("scanner_assets"),
+        F.count_if(F.col("_covered").isNull()).alias("scanner_only_assets")))

@@ -62,3 +62,9 @@ def asset_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame
     """Group agent endpoints and scanner assets that are the same machine."""
     i = Inputs(spark, tables_dir)
     return resolve_identities(i.agent_endpoints, i.scanner_assets)
+
+
+def scanner_coverage_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanner assets per /24 network and how many no agent endpoint covers."""
+    i = Inputs(spark, tables_dir)
+    return rp.scanner_coverage_by_subnet(stored_assets(i), i.agent_endpoints)

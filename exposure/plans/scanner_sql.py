@@ -65,3 +65,15 @@ SELECT unified_asset_id, string_agg(DISTINCT source, ', ' ORDER BY source) AS so
 FROM ({UNIFIED_ASSETS_ROWS_SQL}) GROUP BY unified_asset_id HAVING count(DISTINCT source) > 1
 ORDER BY unified_asset_id
 """
+
+SCANNER_COVERAGE_BY_SUBNET_SQL = f"""
+WITH a AS ({STORED_ASSETS_SQL}),
+k AS (SELECT DISTINCT upper(split_part(endpointName, '.', 1)) AS key FROM agent_endpoints
+      WHERE endpointName IS NOT NULL AND upper(split_part(endpointName, '.', 1)) <> ''),
+t AS (SELECT CASE WHEN regexp_full_match(ip_address, '[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+')
+                  THEN regexp_extract(ip_address, '^([0-9]+[.][0-9]+[.][0-9]+)[.]', 1) || '.0/24' END AS subnet,
+             upper(split_part(hostname, '.', 1)) AS key FROM a)
+SELECT subnet, count(*) AS scanner_assets,
+       count(*) FILTER (WHERE t.key IS NULL OR t.key = '' OR t.key NOT IN (SELECT key FROM k)) AS scanner_only_assets
+FROM t GROUP BY subnet
+"""

@@ -66,6 +66,7 @@ CASES = [
     (scanner.top_vulnerable_assets, scanner_sql.TOP_VULNERABLE_ASSETS_SQL, True),
     (scanner.assets_per_source, scanner_sql.ASSETS_PER_SOURCE_SQL, True),
     (scanner.assets_in_both_sources, scanner_sql.ASSETS_IN_BOTH_SOURCES_SQL, True),
+    (scanner.scanner_coverage_by_subnet, scanner_sql.SCANNER_COVERAGE_BY_SUBNET_SQL, False),
 ]
 
 
