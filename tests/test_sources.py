@@ -54,3 +54,22 @@ def test_epss_feed_with_comment_line(spark):
         fh.write("#model_version:v2025,score_date:2024-12-30\ncve,epss,percentile\nCVE-1,0.5,0.9\n")
     rows = read_epss_feed(spark, path, dt.date(2024, 12, 30)).collect()
     assert [(r.cve, r.epss, r.percentile, r.score_date) for r in rows] == [("CVE-1", 0.5, 0.9, dt.date(2024, 12, 30))]
+
+
+def test_scanner_asset_pages(spark):
+    path = work_dir(spark, "test-asset-pages")
+    os.makedirs(path, exist_ok=True)
+    with open(f"{path}/page-1.json", "w") as fh:
+        fh.write('{"assets": [{"id": "a1", "hostname": ["h1"], "ipv4": ["10.0.0.1"], "last_seen": "2024-12-01T00:00:00.000Z"},'
+                 '{"id": "a2", "fqdn": ["h2.corp.example"]}]}\n')
+    rows = sorted(scan_scanner_pages(spark, path, "assets").collect(), key=lambda r: r.id)
+    assert [(r.id, r.hostname, r.fqdn, r._position) for r in rows] == [("a1", ["h1"], None, 0),
+                                                                       ("a2", None, ["h2.corp.example"], 1)]
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    import pytest
+
+    from exposure.sources import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://unused", "t", partition_column="id")
