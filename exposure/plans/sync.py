@@ -376,8 +376,10 @@ sync_scanner = _profile_query("scanner")
 
 
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit log after two runs of the 'active' profile: one row per run and error,
-    or one 'No Errors' row for a clean run."""
+    """Audit log after two runs of the 'active' profile.
+
+    One row per run and error, or one 'No Errors' row for a clean run.
+    """
     root = work_dir(spark, "audit")
     run_sync(spark, tables_dir, root, "active")
     return run_sync(spark, tables_dir, root, "active")
