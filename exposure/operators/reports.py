@@ -555,9 +555,12 @@ def approx_hosts_per_cve(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.col("vulnerability.vulnerabilityExternalReference.externalReferenceExternalId").alias("cve"),
         F.col("endpoint.endpointId").alias("endpoint_id"),
         "analyticsEventCreatedAtNano").where(F.col("cve").isNotNull())
-    return d.groupBy("cve").agg(
+    # Rows sharing an event key are copies: after de-duplication each event is one row,
+    # so detections is a plain count and no distinct-aggregate expansion is needed.
+    events = d.distinct()
+    return events.groupBy("cve").agg(
         F.approx_count_distinct("endpoint_id", rsd).alias("hosts"),
-        F.countDistinct("analyticsEventCreatedAtNano").alias("detections"))
+        F.count(F.lit(1)).alias("detections"))
 
 
 # --------------------------------------------------------------------------- generic
