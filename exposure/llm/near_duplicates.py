@@ -139,7 +139,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, perc
             batch["shingles"] = [shingle_set(text.encode(), shingle_words).tobytes() for text in batch["text"]]
             yield batch[["id", "grp", "popularity", "shingles"]]
 
-    sets = docs.join(groups, "id").select("id", "grp", "popularity", "text") \
+    # Texts are always shuffled, so that the work grows evenly with the corpus.
+    sets = docs.join(groups.hint("merge"), "id").select("id", "grp", "popularity", "text") \
         .mapInPandas(shingles, "id long, grp long, popularity long, shingles binary")
     sets = materialize(sets, "candidate-sets")
     sizes = sets.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
