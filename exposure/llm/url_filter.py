@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposure.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SALTS = 16
 
@@ -89,7 +91,8 @@ def path_templates(pages: DataFrame, depth: int = 3, min_share: float = 0.02, mi
         pages = pages.join(literal, ["host", "template", "_step", "_salt"], "left")
         pages = pages.withColumn("template", F.when(F.col("_step").isNull(), F.col("template"))
                                  .otherwise(F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_step")).otherwise("*"))))
-        pages = pages.drop("_literal")
+        # Stored, since the next level reads these rows twice.
+        pages = materialize(pages.drop("_literal"), "url-templates")
     deeper = F.size("_segments") > depth
     return pages.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))) \
         .drop("_segments", "_step", "_salt")
