@@ -10,6 +10,7 @@ from exposure.llm.language import identify, train
 from exposure.llm.lines import drop_boilerplate
 from exposure.llm.near_duplicates import near_duplicates
 from exposure.llm.packing import pack
+from exposure.llm.scoring import score_texts
 from exposure.llm.secrets import BASE_RULES, find_secrets
 from exposure.llm.url_filter import filter_urls
 
@@ -43,6 +44,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model of six sevenths of them."""
+    docs = table(spark, tables_dir, "documents")
+    scores = score_texts(docs, F.coalesce(_remainder("doc_id", 7) != 2, F.lit(True)))
+    return scores.select(F.col("id").alias("doc_id"), F.coalesce(_remainder("id", 7) == 2, F.lit(False)).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     found = near_duplicates(table(spark, tables_dir, "documents"), shingle_words=2)
