@@ -63,3 +63,9 @@ def read_part(rows: pd.DataFrame) -> tuple[pd.array, np.ndarray, list[bytes]]:
     ids, nulls, flags = map(np.concatenate, (ids, nulls, flags))
     order = sorted(range(len(ids)), key=lambda i: (nulls[i], ids[i], texts[i]))
     return pd.arrays.IntegerArray(ids[order], nulls[order]), flags[order], [texts[i] for i in order]
+
+
+def shard_bounds(values: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's range of fingerprints begins in sorted fingerprints."""
+    edges = [(shard << 64) // shards for shard in range(1, shards)]
+    return np.concatenate([[0], np.searchsorted(values, np.array(edges, dtype=np.uint64)), [len(values)]])

@@ -10,6 +10,7 @@ from exposure.llm.language import identify, train
 from exposure.llm.lines import drop_boilerplate
 from exposure.llm.near_duplicates import near_duplicates
 from exposure.llm.packing import pack
+from exposure.llm.repeats import remove_repeats
 from exposure.llm.scoring import score_texts
 from exposure.llm.secrets import BASE_RULES, find_secrets
 from exposure.llm.url_filter import filter_urls
@@ -32,6 +33,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeat_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that the corpus holds twice."""
+    kept = remove_repeats(table(spark, tables_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that more than a tenth of their source's pages share."""
     kept = drop_boilerplate(table(spark, tables_dir, "documents"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from exposure.llm.hashing import word_hashes
 from exposure.llm.ngram_trie import DEQUANTISED, SUCCESSOR_BITS, PairTrie
-from exposure.llm.parts import count_parts, pack_parts, read_part
+from exposure.llm.parts import count_parts, pack_parts, read_part, shard_bounds
 from exposure.session import materialize
 
 #: Stands for the end of a text; these bytes never occur in UTF-8.
@@ -59,12 +59,6 @@ class PartGrams:
         return np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=-1))
 
 
-def _shard_bounds(words: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's range of fingerprints begins in sorted words."""
-    edges = [(shard << 64) // shards for shard in range(1, shards)]
-    return np.concatenate([[0], np.searchsorted(words, np.array(edges, dtype=np.uint64)), [len(words)]])
-
-
 def _ask(shards: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, learn, texts = read_part(rows)
@@ -75,7 +69,7 @@ def _ask(shards: int):
         degrees = np.bincount(grams.pair_first, minlength=len(grams.words)).astype(np.uint32)
         seconds = (grams.words >> np.uint64(64 - SUCCESSOR_BITS))[grams.pair_second].astype("<u8")
         seconds = seconds.view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BITS // 8]
-        bounds = _shard_bounds(grams.words, shards)
+        bounds = shard_bounds(grams.words, shards)
         pair_bounds = np.searchsorted(grams.pair_first, bounds)
         asked = [(shard, key[0], grams.words[a:b].tobytes(), counts[a:b].tobytes(), degrees[a:b].tobytes(),
                   seconds[c:d].tobytes(), pairs[c:d].tobytes())
