@@ -9,6 +9,7 @@ from exposure.llm.decontaminate import find_contamination
 from exposure.llm.language import identify, train
 from exposure.llm.lines import drop_boilerplate
 from exposure.llm.near_duplicates import near_duplicates
+from exposure.llm.neighbours import nearest
 from exposure.llm.packing import pack
 from exposure.llm.repeats import remove_repeats
 from exposure.llm.scoring import score_texts
@@ -51,6 +52,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    found = nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document under a model of six sevenths of them."""
     docs = table(spark, tables_dir, "documents")
