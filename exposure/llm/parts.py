@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from exposure.llm.batches import limit_batches
 
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 PACKED = "part int, ids binary, nulls binary, flags binary, sizes binary, texts binary"
 
 
