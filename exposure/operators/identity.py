@@ -44,10 +44,10 @@ def identity_graph(endpoints: DataFrame, assets: DataFrame) -> tuple[DataFrame,
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the least label (by code point) reachable through shared keys."""
     labels = materialize(nodes.select("label", F.col("label").alias("component")), "identity-labels")
-    for _ in range(max_rounds):
+    while True:
         key_min = (edges.join(labels, "label")
                    .groupBy("key").agg(F.min("component").alias("key_component")))
         via_keys = (edges.join(key_min, "key")
@@ -66,7 +66,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
 
 
 def resolve_identities(endpoints: DataFrame, assets: DataFrame) -> DataFrame:

@@ -267,6 +267,12 @@ def normalize_active_vulns(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- patch buckets
 
+def _children(nodes: Column) -> Column:
+    """Children of all nodes in one array; nodes without a list of children have none."""
+    lists = F.transform(nodes, lambda c: c["aggregationAggregations"])
+    return F.flatten(F.filter(lists, lambda children: children.isNotNull()))
+
+
 def flatten_patch_buckets(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Grouped patch answer to one row per endpoint and pending patch.
 
@@ -284,9 +290,9 @@ def flatten_patch_buckets(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
     children = F.col("n.aggregationAggregations")
     reference_nodes = F.filter(children, lambda c: c["aggregationName"].contains("externalReferenceIds"))
-    level3 = F.flatten(F.transform(reference_nodes, lambda c: c["aggregationAggregations"]))
+    level3 = _children(reference_nodes)
     patch_id_nodes = F.filter(level3, lambda c: c["aggregationName"].contains("patchIds"))
-    level4 = F.flatten(F.transform(patch_id_nodes, lambda c: c["aggregationAggregations"]))
+    level4 = _children(patch_id_nodes)
     release_text = child_id(children, "patchReleaseDates")
     release = F.when(F.length(release_text) == 13,
                      ms_to_ts(F.expr("try_cast(release_text AS BIGINT)")))
@@ -361,8 +367,8 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
         _or_empty(t["automation"]["automationOrganizationTeam"]["organizationTeamName"]).alias("team"),
         _or_empty(t["automationRun"]["automationRunSequence"]).alias("run_sequence"),
         _or_empty(F.col("endpoint.endpointStatus.endpointStatusName")).alias("asset_status"),
-        nanos_to_ts(F.col("analyticsEventCreatedAtNano")).alias("hcreateat"),
-        nanos_to_ts(F.col("analyticsEventUpdatedAtNano")).alias("hupdateat"),
+        ms_to_ts(F.col("analyticsEventCreatedAt")).alias("hcreateat"),
+        ms_to_ts(F.col("analyticsEventUpdatedAt")).alias("hupdateat"),
         t["taskStatus"]["taskStatusName"].alias("task_status"),
         F.col("analyticsEventCreatedAt").alias("created_at"),
         F.col("analyticsEventUpdatedAt").alias("updated_at"),

@@ -493,8 +493,8 @@ SELECT DISTINCT ON (analyticsEventUpdatedAtNano)
   coalesce(task.automation.automationOrganizationTeam.organizationTeamName, '') AS team,
   coalesce(task.automationRun.automationRunSequence, '') AS run_sequence,
   coalesce(endpoint.endpointStatus.endpointStatusName, '') AS asset_status,
-  make_timestamp(analyticsEventCreatedAtNano // 1000) AS hcreateat,
-  make_timestamp(analyticsEventUpdatedAtNano // 1000) AS hupdateat
+  make_timestamp(analyticsEventCreatedAt * 1000) AS hcreateat,
+  make_timestamp(analyticsEventUpdatedAt * 1000) AS hupdateat
 FROM task_events
 """
 

@@ -306,7 +306,7 @@ def run_sync(spark: SparkSession, tables_dir: str, warehouse: str, profile: str,
         try:
             action()
         except Exception as exc:  # a failed step is recorded; the run carries on
-            errors.append(f"{name}: {type(exc).__name__}: {exc}".splitlines()[0][:500])
+            errors.append(f"{name}: {type(exc).__name__}: {exc}")
             traceback.print_exc()
     sync.register_views()
     ended = dt.datetime.now(UTC)

@@ -23,9 +23,8 @@ from exposure.sinks.tables import (
 )
 
 
-# Rows per event-table file, and the most tasks one month of a load is spread over.
+# Rows per event-table file.
 ROWS_PER_FILE = 1_000_000
-MAX_MONTH_BUCKETS = 1024
 
 
 def _month_of(nanos):
@@ -125,7 +124,7 @@ class Warehouse:
                                   & nanos.between(F.lit(lo), F.lit(hi))).select(key)
             rows = rows.join(window, key, "left_anti")
         months = max(1, (phi - plo) // (31 * 86_400_000_000_000) + 1)
-        buckets = int(min(MAX_MONTH_BUCKETS, max(1, -(-count // (months * ROWS_PER_FILE)))))
+        buckets = max(1, -(-count // (months * ROWS_PER_FILE)))
         spread = F.pmod(F.xxhash64(nanos), F.lit(buckets))
         (rows.repartition(F.col(pcol), spread)
          .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)

@@ -43,12 +43,8 @@ def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
     """Store one micro-batch: each table gets the keys it does not hold yet.
 
     The batch is cached once for the five tables it feeds, which are written
-    concurrently; a batch read from fewer files than the cluster has cores is
-    first spread over all of them.
+    concurrently.
     """
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < cores:
-        batch = batch.repartition(cores)
     batch = batch.persist()
     try:
         tagged = tag_rejects(batch, reject_rules)
