@@ -56,11 +56,16 @@ def scan_agent_pages(spark: SparkSession, path: str, entity: str) -> DataFrame:
     ).select("_source_file", "_position", "_element.*")
 
 
+def announced_rows(spark: SparkSession, path: str) -> int | None:
+    """The row count that the agent's pages at ``path`` state."""
+    return spark.read.schema("serverResponseCount BIGINT").json(path).agg(F.max("serverResponseCount")).first()[0]
+
+
 def scan_scanner_pages(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """One row per scanner asset (``entity='assets'``) or finding (``'vulnerabilities'``).
 
-    Finding pages live under ``asset_uuid=<id>/`` folders; partition discovery
-    supplies ``asset_uuid`` from the folder name.
+    A finding's ``asset_uuid`` comes from the request: either landed beside the answer
+    as a field of that name, or the name of the page's ``asset_uuid=<id>/`` folder.
     """
     if entity == "assets":
         element = _element_type("scanner_assets")

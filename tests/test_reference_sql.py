@@ -5,7 +5,17 @@ from __future__ import annotations
 
 import pytest
 
-from exposure.plans import agent, agent_sql, integration, integration_sql, scanner, scanner_sql, sync
+from exposure.plans import (
+    agent,
+    agent_sql,
+    integration,
+    integration_sql,
+    remediation,
+    remediation_sql,
+    scanner,
+    scanner_sql,
+    sync,
+)
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -67,6 +77,11 @@ CASES = [
     (scanner.assets_per_source, scanner_sql.ASSETS_PER_SOURCE_SQL, True),
     (scanner.assets_in_both_sources, scanner_sql.ASSETS_IN_BOTH_SOURCES_SQL, True),
     (scanner.scanner_coverage_by_subnet, scanner_sql.SCANNER_COVERAGE_BY_SUBNET_SQL, False),
+    (remediation.exposure_periods, remediation_sql.EXPOSURE_PERIODS_SQL, False),
+    (remediation.open_exposure_trend, remediation_sql.OPEN_EXPOSURE_TREND_SQL, False),
+    (remediation.patch_impact_ranking, remediation_sql.PATCH_IMPACT_RANKING_SQL, True),
+    (remediation.remediation_conflicts, remediation_sql.REMEDIATION_CONFLICTS_SQL, False),
+    (remediation.unverified_patches, remediation_sql.UNVERIFIED_PATCHES_SQL, False),
 ]
 
 
