@@ -24,6 +24,7 @@ import datetime as dt
 import traceback
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,20 @@ TASK_PARTITION = "created_month"
 
 
 class AgentSync:
-    """Load steps of the agent's tables into one warehouse."""
+    """Load steps of the agent's tables into one warehouse.
+
+    An event table that holds nothing yet starts ``history_months`` before ``as_of``
+    (None: with the first event).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse: str,
-                 as_of: dt.datetime = DEFAULT_AS_OF):
+                 as_of: dt.datetime = DEFAULT_AS_OF, history_months: int | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, tables_dir)
         self.wh = Warehouse(spark, warehouse)
         self.as_of = as_of
+        self.first_nano = (DEFAULT_CURSOR_NANO if history_months is None
+                           else to_nanos(months_before(as_of, history_months)))
 
     # -- inventory
     def endpoints(self) -> None:
@@ -98,7 +105,7 @@ class AgentSync:
     def _active_incoming(self) -> DataFrame:
         tagged = tag_rejects(nz.normalize_active_vulns(self.inputs.open_vulns), active_reject_rules())
         rejected = tagged.where(F.col("rejected")).select(*ACTIVE_COLUMNS, "reason")
-        self.wh.append("active_vulnerabilities_rejects", rejected)
+        self.wh.switch("active_vulnerabilities_rejects", rejected)
         return tagged.where(~F.col("rejected")).select(*ACTIVE_COLUMNS)
 
     def vulnerabilities(self) -> None:
@@ -137,11 +144,20 @@ class AgentSync:
         return [r[0] for r in stored.join(runs.select("createatnano").distinct(), "createatnano",
                                           "left_semi").select(TASK_PARTITION).distinct().collect()]
 
-    def tasks(self) -> None:
-        """Append task versions not stored yet (one write, committed as a whole)."""
-        self.wh.insert_new_events("tasks", nz.normalize_tasks(self.inputs.task_events),
-                                  key="updateatnano", partition_key="createatnano",
-                                  partition_col=TASK_PARTITION)
+    def tasks(self, end: dt.datetime | None = None) -> None:
+        """Append task versions newer than those loaded before (one write, committed as a whole),
+        or only those of them before ``end``.
+
+        The cursor is the version key, since an old run may change late. It is kept apart
+        from the table, whose newest key also moves when single runs are refreshed.
+        """
+        version = F.col("analyticsEventUpdatedAtNano")
+        fresh = self.inputs.task_events.where(version > F.lit(max(self.wh.cursor("tasks"), self.first_nano)))
+        if end is not None:
+            fresh = fresh.where(version < F.lit(to_nanos(end)))
+        newest = self.wh.insert_new_events("tasks", nz.normalize_tasks(fresh), key="updateatnano",
+                                           partition_key="createatnano", partition_col=TASK_PARTITION)
+        self.wh.save_cursor("tasks", newest)
 
     def waiting_tasks(self, days: int = 7) -> None:
         """Re-read the last ``days`` days for recently waiting automations and update their runs."""
@@ -189,33 +205,32 @@ class AgentSync:
             lo = to_nanos(start)
         else:
             lo = high_water_mark(self.wh.read(table), "create_at_nano", upper=hi,
-                                 default=DEFAULT_CURSOR_NANO)
+                                 default=self.first_nano)
             if saved_cursor is not None:
                 lo = max(lo, saved_cursor)
         return nz.events_between(self._loadable_events(), lo, hi, types)
 
-    def _loadable_events(self, record: bool = True) -> DataFrame:
-        """The feed minus rows no table can store; with ``record``, every flagged row
-        is first recorded in the quarantine table with its reason."""
-        feed = self.inputs.agent_events
-        if record:
-            self.record_quarantine()
-        tagged = tag_rejects(feed, nz.event_load_reject_rules())
+    def _loadable_events(self) -> DataFrame:
+        """The feed minus rows that no table can store."""
+        tagged = tag_rejects(self.inputs.agent_events, nz.event_load_reject_rules())
         return tagged.where(~F.col("rejected")).drop("reason", "rejected")
 
-    def record_quarantine(self) -> None:
-        """Store each flagged feed row once, with the first reason that applies."""
-        feed = self.inputs.agent_events
+    def quarantine(self) -> None:
+        """Store each flagged feed row since the last run once, with the first reason that applies."""
+        key = F.col("analyticsEventCreatedAtNano")
+        lo = max(self.wh.cursor("event_quarantine"), self.first_nano)
+        feed = self.inputs.agent_events.where((key > F.lit(lo)) & (key < F.lit(to_nanos(self.as_of))))
+        newest = feed.agg(F.max(key)).first()[0]
         flagged = tag_rejects(feed, nz.event_reject_rules()).where(F.col("rejected"))
         self.wh.insert_new("event_quarantine", flagged.select(
-            F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
-            F.col("incidentEventType").alias("event_type"), "reason"), ["create_at_nano", "reason"])
+            key.alias("create_at_nano"), F.col("incidentEventType").alias("event_type"), "reason"),
+            ["create_at_nano", "reason"])
+        self.wh.save_cursor("event_quarantine", newest)
 
-    def incident_window(self, lo_ns: int, hi_ns: int, *, include_lo: bool = True,
-                        record: bool = False) -> None:
+    def incident_window(self, lo_ns: int, hi_ns: int, *, include_lo: bool = True) -> None:
         """Load the incidents of one backfill window ``[lo, hi)`` (``(lo, hi)`` without ``include_lo``)."""
         key = F.col("analyticsEventCreatedAtNano")
-        feed = self._loadable_events(record)
+        feed = self._loadable_events()
         lower = key >= F.lit(lo_ns) if include_lo else key > F.lit(lo_ns)
         ev = feed.where(F.col("incidentEventType").isin(list(nz.VULNERABILITY_TYPES))
                         & lower & (key < F.lit(hi_ns)))
@@ -268,6 +283,13 @@ class AgentSync:
                 views["incidents_by_group"] = lambda: rp.incidents_by_group(incident, members)
         if members is not None:
             views["endpoint_groups_view"] = lambda: rp.endpoint_groups_view(members, endpoints_raw)
+        fact, history = self.wh.read("unified_fact"), self.wh.read("mitigation_history")
+        if fact is not None:
+            views["security_gap"] = lambda: fact.select("hostname", "cve_id", "severity", "source_detection")
+        if history is not None:
+            views["mitigation_evolution"] = lambda: history.select("snapshot_date", "group_name", "mitigation_percentage")
+        for stored in ("reboot_audit", "unified_assets"):
+            views[stored] = partial(self.wh.read, stored)
         registered = []
         for name, build in views.items():
             df = build()
@@ -279,24 +301,24 @@ class AgentSync:
 
 # Steps of each profile, in order.
 PROFILES: dict[str, tuple[str, ...]] = {
-    "initial": ("endpoints", "groups", "tasks", "vulnerabilities", "patches", "incidents",
-                "asset_events", "impersonations", "apps"),
-    "all": ("endpoints", "groups", "vulnerabilities", "tasks", "patches", "incidents", "apps"),
+    "initial": ("endpoints", "groups", "software", "tasks", "vulnerabilities", "patches", "quarantine", "incidents",
+                "asset_events", "impersonations", "apps", "reboot_audit"),
+    "all": ("endpoints", "groups", "vulnerabilities", "tasks", "patches", "quarantine", "incidents", "apps"),
     "refresh": ("endpoints", "groups", "software", "patches", "apps", "waiting_tasks", "reboot_audit"),
     "active": ("endpoints", "active_vulnerabilities"),
-    "incremental": ("tasks", "incidents"),
+    "incremental": ("tasks", "quarantine", "incidents"),
     "scanner": ("scanner",),
 }
 
 
 def run_sync(spark: SparkSession, tables_dir: str, warehouse: str, profile: str, *,
-             as_of: dt.datetime = DEFAULT_AS_OF,
+             as_of: dt.datetime = DEFAULT_AS_OF, history_months: int | None = None,
              steps: dict[str, Callable[[], None]] | None = None) -> DataFrame:
     """Run one profile; returns the audit rows of the run (also appended to ``run_audit``).
 
     ``steps`` may override or add named steps (used to run a custom step list).
     """
-    sync = AgentSync(spark, tables_dir, warehouse, as_of)
+    sync = AgentSync(spark, tables_dir, warehouse, as_of, history_months)
     actions: dict[str, Callable[[], None]] = {name: getattr(sync, name) for name in PROFILES[profile]}
     if steps:
         actions.update(steps)
@@ -339,26 +361,10 @@ def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
     return out
 
 
-def _profile_query(profile: str, first: tuple[str, ...] = ()) -> Callable[..., DataFrame]:
-    def query(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-        root = work_dir(spark, f"sync-{profile}")
-        for pre in first:
-            run_sync(spark, tables_dir, root, pre, as_of=as_of)
-        run_sync(spark, tables_dir, root, profile, as_of=as_of)
-        wh = Warehouse(spark, root)
-        names = sorted({s for p in (*first, profile) for s in _TABLES_OF.get(p, ())})
-        return table_counts(wh, names + ["run_audit"])
-    query.__name__ = f"sync_{profile}"
-    query.__doc__ = (f"Run the '{profile}' sync profile into a fresh warehouse"
-                     + (f" (after {', '.join(first)})" if first else "")
-                     + " and report the rows of each table it maintains, with the audit log.")
-    return query
-
-
 _TABLES_OF = {
     "initial": ("endpoints", "endpoints_status", "endpoint_attributes", "groups", "endpoint_groups",
-                "tasks", "active_vulnerabilities", "patches", "incident", "asset_events",
-                "impersonations", "apps"),
+                "software_inventory", "tasks", "active_vulnerabilities", "patches", "incident",
+                "asset_events", "impersonations", "apps", "reboot_audit"),
     "all": ("endpoints", "groups", "endpoint_groups", "active_vulnerabilities", "tasks", "patches",
             "incident", "apps"),
     "refresh": ("endpoints", "groups", "software_inventory", "patches", "apps", "tasks", "reboot_audit"),
@@ -367,12 +373,55 @@ _TABLES_OF = {
     "scanner": ("scanner_assets", "scanner_findings", "unified_assets"),
 }
 
-sync_initial_load = _profile_query("initial")
-sync_all_reports = _profile_query("all")
-sync_refresh = _profile_query("refresh", ("initial",))
-sync_active_vulnerabilities = _profile_query("active", ("initial",))
-sync_incremental = _profile_query("incremental", ("initial",))
-sync_scanner = _profile_query("scanner")
+
+def stored_rows(spark: SparkSession, warehouse: str, profile: str) -> DataFrame:
+    """Rows of each table that a profile maintains, and of the audit log."""
+    return table_counts(Warehouse(spark, warehouse), [*_TABLES_OF[profile], "run_audit"])
+
+
+def sync_initial_load(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = DEFAULT_AS_OF,
+                      history_months: int = 6) -> DataFrame:
+    """First load of every agent table with the last months of events; rows per table."""
+    root = work_dir(spark, "sync-initial")
+    run_sync(spark, tables_dir, root, "initial", as_of=as_of, history_months=history_months)
+    return stored_rows(spark, root, "initial")
+
+
+def sync_all_reports(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Reload all reports in one run; rows per table."""
+    root = work_dir(spark, "sync-all")
+    run_sync(spark, tables_dir, root, "all", as_of=as_of)
+    return stored_rows(spark, root, "all")
+
+
+def sync_refresh(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = DEFAULT_AS_OF,
+                 days: int = 3) -> DataFrame:
+    """Refresh inventory, patches, apps and waiting tasks ``days`` after a first load; rows per table."""
+    root = work_dir(spark, "sync-refresh")
+    earlier = as_of - dt.timedelta(days=days)
+    first = AgentSync(spark, tables_dir, root, earlier, history_months=6)
+    run_sync(spark, tables_dir, root, "initial", as_of=earlier, history_months=6,
+             steps={"tasks": partial(first.tasks, earlier)})
+    run_sync(spark, tables_dir, root, "refresh", as_of=as_of)
+    return stored_rows(spark, root, "refresh")
+
+
+def sync_incremental(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = DEFAULT_AS_OF,
+                     days: int = 30) -> DataFrame:
+    """Add the last ``days`` of task versions and incidents to an earlier load; rows per table."""
+    root = work_dir(spark, "sync-incremental")
+    earlier = as_of - dt.timedelta(days=days)
+    first = AgentSync(spark, tables_dir, root, earlier)
+    run_sync(spark, tables_dir, root, "incremental", as_of=earlier, steps={"tasks": partial(first.tasks, earlier)})
+    run_sync(spark, tables_dir, root, "incremental", as_of=as_of)
+    return stored_rows(spark, root, "incremental")
+
+
+def sync_scanner(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Upsert scanner assets and findings and rebuild the unified inventory; rows per table."""
+    root = work_dir(spark, "sync-scanner")
+    run_sync(spark, tables_dir, root, "scanner", as_of=as_of)
+    return stored_rows(spark, root, "scanner")
 
 
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,7 +461,7 @@ def backfill_incident_windows(spark: SparkSession, tables_dir: str, *,
     lo, k = start, 0
     while lo < end:
         hi = min(lo + width, end)
-        sync.incident_window(to_nanos(lo), to_nanos(hi), include_lo=k > 0, record=k == 0)
+        sync.incident_window(to_nanos(lo), to_nanos(hi), include_lo=k > 0)
         lo, k = hi, k + 1
     stored = sync.wh.read("incident")
     tagged = assign_windows(stored, "create_at_nano", start, end, days)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposure.operators.incremental import high_water_mark
 from exposure.operators.merge import first_per_key, insert_new
 from exposure.session import materialize
 from exposure.sinks.tables import (
@@ -92,9 +93,11 @@ class Warehouse:
 
     def insert_new_events(self, name: str, df: DataFrame, key: str = "create_at_nano",
                           partition_key: str | None = None,
-                          partition_col: str = "event_month") -> None:
+                          partition_col: str = "event_month") -> int | None:
         """Primary-key insert into an event table partitioned by event month.
 
+        Returns the greatest key of the batch, None if it is empty.
+
         One small aggregate of the batch (row count and key range, read on the
         driver) drives the load: the stored side of the anti-join is bounded
         to the batch's months and keys (partition pruning and row-group
@@ -105,16 +108,16 @@ class Warehouse:
         pkey = partition_key or key
         batch = df.withColumn(partition_col, _month_of(F.col(pkey))).persist()
         try:
-            self._insert_events(name, batch, key, pkey, partition_col)
+            return self._insert_events(name, batch, key, pkey, partition_col)
         finally:
             batch.unpersist()
 
-    def _insert_events(self, name: str, batch: DataFrame, key: str, pkey: str, pcol: str) -> None:
+    def _insert_events(self, name: str, batch: DataFrame, key: str, pkey: str, pcol: str) -> int | None:
         nanos = F.col(key)
         lo, hi, plo, phi, count = batch.agg(F.min(key), F.max(key), F.min(pkey), F.max(pkey),
                                             F.count(F.lit(1))).first()
         if not count:
-            return
+            return None
         stored = self.read(name)
         # Feed rows sharing an event key are copies: the distinct rows are one per key.
         rows = batch.distinct()
@@ -129,6 +132,17 @@ class Warehouse:
         (rows.repartition(F.col(pcol), spread)
          .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
          .partitionBy(pcol).parquet(self.path(name)))
+        return hi
+
+    def cursor(self, name: str) -> int:
+        """The key up to which table ``name`` was loaded from its feed."""
+        saved = self.read("load_cursors")
+        return high_water_mark(None if saved is None else saved.where(F.col("table_name") == name), "cursor_nano")
+
+    def save_cursor(self, name: str, value: int | None) -> None:
+        """Record how far a load came; call it once its rows are stored."""
+        if value is not None:
+            self.append("load_cursors", self.spark.createDataFrame([(name, value)], "table_name string, cursor_nano long"))
 
     def rewrite_partitions(self, name: str, partition_col: str, values: Sequence,
                            transform: Callable[[DataFrame], DataFrame]) -> None:

@@ -144,3 +144,45 @@ def test_purge_that_empties_a_month(spark, tiny):
     assert left.where((F.col("hcreateat") > F.lit(dt.datetime(2024, 12, 1)))
                       & (F.col("task_status") == "Waiting")).count() == 0
     assert left.count() > 0
+
+
+def test_incremental_runs_add_only_what_is_new(spark, tiny):
+    root = work_dir(spark, "test-increment")
+    half = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    first = AgentSync(spark, tiny, root, half)
+    run_sync(spark, tiny, root, "incremental", as_of=half, steps={"tasks": lambda: first.tasks(half)})
+    wh = first.wh
+    tasks, cursor = wh.read("tasks").count(), wh.cursor("tasks")
+    flagged = wh.read("event_quarantine").count()
+    feed = spark.read.parquet(f"{tiny}/task_events.parquet").select("analyticsEventUpdatedAtNano",
+                                                                  "analyticsEventCreatedAtNano").distinct()
+    half_nano = int(half.timestamp()) * 10**9
+    assert 0 < tasks == feed.where(F.col("analyticsEventUpdatedAtNano") < half_nano).count()
+    assert cursor < half_nano
+    for _ in range(2):
+        audit = run_sync(spark, tiny, root, "incremental")
+        assert wh.read("tasks").count() == feed.count() > tasks
+    assert {r.errors for r in audit.collect()} == {"No Errors"}
+    rejected = wh.read("event_quarantine")
+    assert rejected.count() == rejected.distinct().count() >= flagged
+
+
+def test_refreshing_waiting_tasks_does_not_hide_unread_versions(spark, tiny):
+    root = work_dir(spark, "test-refresh-then-increment")
+    AgentSync(spark, tiny, root).tasks(dt.datetime(2024, 12, 20, tzinfo=UTC))
+    late = AgentSync(spark, tiny, root)
+    late.waiting_tasks(days=30)
+    late.tasks()
+    runs = {r[0] for r in late.wh.read("tasks").select("createatnano").distinct().collect()}
+    assert runs == {r[0] for r in late.inputs.task_events.select("analyticsEventCreatedAtNano").distinct().collect()}
+
+
+def test_first_load_takes_the_given_months(spark, tiny):
+    root = work_dir(spark, "test-first-load")
+    audit = run_sync(spark, tiny, root, "initial", history_months=1)
+    assert [r.errors for r in audit.collect()] == ["No Errors"]
+    wh = AgentSync(spark, tiny, root).wh
+    month = int(dt.datetime(2024, 12, 1, tzinfo=UTC).timestamp()) * 10**9
+    first = wh.read("incident").agg(F.min("create_at_nano")).first()[0]
+    assert month < first < month + 10 * 86_400 * 10**9
+    assert wh.read("software_inventory").count() > 0 and wh.read("reboot_audit") is not None
