@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from exposure.operators import normalize as nz
+from exposure.operators.identity import resolve_identities
 from exposure.plans.integration import run_integration
 from exposure.plans.sync import run_sync
 from exposure.session import work_dir
@@ -56,3 +57,28 @@ def test_the_audit_log_keeps_whole_error_texts(spark, tiny):
 
     audit = run_sync(spark, tiny, work_dir(spark, "audit"), "scanner", steps={"broken": fail})
     assert any(text in str(r.asDict()) or text in "".join(map(str, r)) for r in audit.collect())
+
+
+def test_impact_factors_keep_the_first_score_of_a_term_as_text(spark):
+    raw = spark.createDataFrame(
+        [(1, "web", ([("exposed", 7.5), ("server", 3.0), ("exposed", 1.0)],)), (2, "idle", (None,))],
+        "endpointId long, endpointName string, "
+        "endpointScores struct<impactRiskFactors: array<struct<riskFactorTerm: string, riskFactorScore: double>>>")
+    assert sorted(map(tuple, nz.impact_factors(raw).collect())) == [(1, "web", "exposed", "7.5"), (1, "web", "server", "3.0")]
+
+
+def test_group_lists_pair_by_position_up_to_the_shortest(spark):
+    packed = spark.createDataFrame([("g", "a|b", "1|2|3", "x||z")],
+                                   "groupname string, hostnames string, endpoint_ids string, endpoint_hashes string")
+    assert [tuple(r) for r in nz.unpack_group_lists(packed).orderBy("position").collect()] == [
+        ("g", 1, "a", 1, "x"), ("g", 2, "b", 2, "")]
+
+
+def test_machines_link_through_host_names_and_shared_addresses(spark):
+    endpoints = spark.createDataFrame([(1, "web01.corp.example"), (2, "db02"), (3, None)], "endpointId long, endpointName string")
+    assets = spark.createDataFrame(
+        [("s1", ["WEB01"], None, ["10.0.0.5"]), ("s2", None, ["files.corp.example"], ["10.0.0.5"]), ("s3", [""], None, None)],
+        "id string, hostname array<string>, fqdn array<string>, ipv4 array<string>")
+    groups = {r.label: (r.component, r.size) for r in resolve_identities(endpoints, assets).collect()}
+    assert groups == {"agent:1": ("agent:1", 3), "scanner:s1": ("agent:1", 3), "scanner:s2": ("agent:1", 3),
+                      "agent:2": ("agent:2", 1), "agent:3": ("agent:3", 1), "scanner:s3": ("scanner:s3", 1)}
