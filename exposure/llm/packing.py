@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +26,32 @@ from exposure.llm.batches import limit_batches
 #: How the vocabulary's byte pairs see a text: contractions, words, numbers, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: The splitter steps back over blanks and runs out of memory on far longer runs than this.
+LONG_BLANKS = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 END_OF_DOCUMENT = 1
 MAX_OPEN = 1024
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def tokenizer(ranks: bytes):
-    """The byte-level BPE tokenizer of a rank file."""
+    """A function text -> token ids: the byte-level BPE of a rank file."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
+    words = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
+    blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The last blank of a run belongs to the word behind it.
+            alone = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+            end = run.end() if alone else run.end() - 1
+            ids += words.encode(text[at:run.start()], allowed_special="all") + blanks.encode(text[run.start():end])
+            at = end
+        return ids + words.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 class WindowPacker:
@@ -129,7 +145,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, size: int = 2048, id_co
         ranks = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, first = tokenizer(ranks.value), TaskContext.get().partitionId() << 33
+        encode, first = tokenizer(ranks.value), TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
 
         def emit(sequence: int, pieces: list) -> None:
@@ -146,7 +162,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, size: int = 2048, id_co
         packer = WindowPacker(size, emit)
         for batch in batches:
             for doc_id, text in zip(batch["id"].astype("Int64"), batch["text"], strict=True):
-                ids = encoder.encode(text or "", allowed_special="all")
+                ids = encode(text or "")
                 ids.append(END_OF_DOCUMENT)
                 packer.add(doc_id, np.array(ids, dtype="<u4"))
             yield take()

@@ -96,12 +96,12 @@ def test_scores_match_counts(docs, texts):
 
 def test_packing_is_an_exact_round_trip(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        encoder = tokenizer(file.read())
+        encode = tokenizer(file.read())
     pieces = pack(docs, size=64).toPandas()
     for i, t in texts.items():
         own = pieces[pieces.doc_id.isna() if i is None else pieces.doc_id == i].sort_values("start")
         ids = np.frombuffer(b"".join(own.ids), dtype="<u4").tolist()
-        assert ids == [*encoder.encode_ordinary(t or ""), END_OF_DOCUMENT]
+        assert ids == [*encode(t or ""), END_OF_DOCUMENT]
         assert (own.doc_tokens == len(ids)).all() and own.start.iloc[0] == 0
     for _, window in pieces.sort_values("offset").groupby("sequence_id"):
         n = int(window.length.sum())
@@ -115,9 +115,11 @@ def test_tokens_equal_those_of_the_json_vocabulary():
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        encoder = tokenizer(file.read())
-    for t in ("It's 12 o'clock   now \n\n", "漢字 и кириллица ½²", "a<|endoftext|>b", "\x85 \x1c\t", "🙂" * 9, " " * 300 + "x"):
-        assert encoder.encode(t, allowed_special="all") == reference.encode(t, add_special_tokens=False).ids
+        encode = tokenizer(file.read())
+    blanks = " " * 1_200_000
+    for t in ("It's 12 o'clock   now \n\n", "漢字 и кириллица ½²", "a<|endoftext|>b", "\x85 \x1c\t", "🙂" * 9, " " * 300 + "x",
+              f"a{blanks}b", f"{blanks}\n", f"é\n{blanks}\n7{blanks}<|endoftext|>{blanks}\x1c."):
+        assert encode(t) == reference.encode(t, add_special_tokens=False).ids
 
 
 def test_secrets_match_python(spark):
