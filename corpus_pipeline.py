@@ -35,9 +35,10 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; rows that repeat
+    a document under its own id go too."""
     dropped = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*COLUMNS)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*COLUMNS).distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

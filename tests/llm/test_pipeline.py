@@ -16,3 +16,13 @@ def test_stages_hand_on_documents(spark, tiny):
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tiny)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = [f"word{i}" for i in range(80)]
+    texts = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words)), (3, " ".join([*words[:-1], "changed"])),
+             (4, " ".join(reversed(words))), (5, None), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6]
