@@ -7,14 +7,14 @@ new versions and switched, and date-keyed tables replace single partitions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure.operators.incremental import high_water_mark
 from exposure.operators.merge import first_per_key, insert_new
-from exposure.session import materialize
 from exposure.sinks.tables import (
     append_partitioned,
     current_version,
@@ -26,9 +26,11 @@ from exposure.sinks.tables import (
 
 # Rows per event-table file.
 ROWS_PER_FILE = 1_000_000
+# Partition column of event tables that tells rewritten rows of a month from older ones.
+REVISION, FIRST_REVISION = "revision", "first"
 
 
-def _month_of(nanos):
+def month_of(nanos):
     """First day of the UTC month of a nanosecond epoch."""
     micros = F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")
     return F.trunc(F.to_date(F.timestamp_micros(micros)), "month")
@@ -67,7 +69,11 @@ class Warehouse:
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", True)
-        return reader.parquet(self.path(name))
+        table = reader.parquet(self.path(name))
+        if REVISION not in table.columns:
+            return table
+        # The revision is the last partition column, behind the one that is rewritten.
+        return table.where(F.col(REVISION) == self._current_revision(name, table.columns[-2])).drop(REVISION)
 
     def overwrite(self, name: str, df: DataFrame, *, skip_if_empty: bool = False) -> bool:
         """Replace a snapshot table; optionally keep the old one when ``df`` is empty."""
@@ -106,7 +112,7 @@ class Warehouse:
         file per ``ROWS_PER_FILE`` rows, spread over as many tasks.
         """
         pkey = partition_key or key
-        batch = df.withColumn(partition_col, _month_of(F.col(pkey))).persist()
+        batch = df.withColumn(partition_col, month_of(F.col(pkey))).persist()
         try:
             return self._insert_events(name, batch, key, pkey, partition_col)
         finally:
@@ -122,16 +128,16 @@ class Warehouse:
         # Feed rows sharing an event key are copies: the distinct rows are one per key.
         rows = batch.distinct()
         if stored is not None:
-            lo_month, hi_month = (_month_of(F.lit(v)) for v in (plo, phi))
+            lo_month, hi_month = (month_of(F.lit(v)) for v in (plo, phi))
             window = stored.where(F.col(pcol).between(lo_month, hi_month)
                                   & nanos.between(F.lit(lo), F.lit(hi))).select(key)
             rows = rows.join(window, key, "left_anti")
         months = max(1, (phi - plo) // (31 * 86_400_000_000_000) + 1)
         buckets = max(1, -(-count // (months * ROWS_PER_FILE)))
         spread = F.pmod(F.xxhash64(nanos), F.lit(buckets))
-        (rows.repartition(F.col(pcol), spread)
+        (rows.repartition(F.col(pcol), spread).withColumn(REVISION, self._current_revision(name, pcol))
          .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
-         .partitionBy(pcol).parquet(self.path(name)))
+         .partitionBy(pcol, REVISION).parquet(self.path(name)))
         return hi
 
     def cursor(self, name: str) -> int:
@@ -146,25 +152,39 @@ class Warehouse:
 
     def rewrite_partitions(self, name: str, partition_col: str, values: Sequence,
                            transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Recompute only the given partitions of a partitioned table.
+        """Recompute only the given partitions of an event table, all of them at once.
 
         ``transform`` maps the stored rows of those partitions to their new
-        rows (keeping ``partition_col``). The result is staged as a table
-        first, so the replacement never reads what it overwrites; a partition
-        left without rows is overwritten with an empty file.
+        rows (keeping ``partition_col``). These are written beside the old
+        files as a new revision; then one switch of the small revisions table
+        makes it current for every given partition. Readers see the old rows
+        until then, also after a crash.
         """
         values = list(values)
         stored = self.read(name)
         if stored is None or not values:
             return
-        staged = materialize(transform(stored.where(F.col(partition_col).isin(values))),
-                             f"{name}-rewrite")
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        self.replace_partitions(name, staged, [partition_col])
-        for value in values:
-            if value not in present:
-                (staged.limit(0).drop(partition_col).write.mode("overwrite")
-                 .parquet(f"{self.path(name)}/{partition_col}={value}"))
+        revision = f"r-{uuid.uuid4().hex}"
+        rows = transform(stored.where(F.col(partition_col).isin(values)))
+        (rows.withColumn(REVISION, F.lit(revision)).hint("rebalance", partition_col)
+         .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+         .partitionBy(partition_col, REVISION).parquet(self.path(name)))
+        current = self._revisions(name) | dict.fromkeys(values, revision)
+        self.switch(f"{name}_revisions", self.spark.createDataFrame(
+            list(current.items()), f"{partition_col} date, {REVISION} string"))
+
+    def _revisions(self, name: str) -> dict:
+        """Current revision of each rewritten partition; there is one row per month."""
+        saved = self.read(f"{name}_revisions")
+        return {} if saved is None else dict(map(tuple, saved.collect()))
+
+    def _current_revision(self, name: str, partition_col: str) -> Column:
+        """The revision that holds a partition's rows, as an expression over the partition value."""
+        revisions = self._revisions(name)
+        if not revisions:
+            return F.lit(FIRST_REVISION)
+        pairs = F.create_map(*(F.lit(x) for pair in revisions.items() for x in pair))
+        return F.coalesce(pairs[F.col(partition_col)], F.lit(FIRST_REVISION))
 
     def append_evolving(self, name: str, df: DataFrame) -> DataFrame:
         """Append a batch that may carry columns the stored table lacks.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from exposure.operators import merge as m
@@ -136,12 +137,40 @@ def test_evolving_append_reads_old_rows_with_nulls(spark):
     assert sorted(tuple(r) for r in table.select("k", "v", "extra").collect()) == [(1, "a", None), (2, "b", "new")]
 
 
-def test_rewrite_partitions_touches_only_given_months(spark):
+def _months_of_keys(spark):
+    """An event table of two months, with keys 1 and 2 in November and 3 in December."""
     wh = Warehouse(spark, work_dir(spark, "test-rewrite"))
-    rows = [(dt.date(2024, 11, 1), 1, "a"), (dt.date(2024, 11, 1), 2, "b"), (dt.date(2024, 12, 1), 3, "c")]
-    wh.append("t", spark.createDataFrame(rows, "m date, k long, v string"), ["m"])
-    wh.rewrite_partitions("t", "m", [dt.date(2024, 11, 1)],
-                          lambda part: part.withColumn("v", F.upper("v")))
-    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(1, "A"), (2, "B"), (3, "c")]
+    november, december = (int(dt.datetime(2024, m, 5, tzinfo=dt.timezone.utc).timestamp()) * 10**9 for m in (11, 12))
+    rows = [(november, 1, "a"), (november + 1, 2, "b"), (december, 3, "c")]
+    wh.insert_new_events("t", spark.createDataFrame(rows, "nano long, k long, v string"), "nano", partition_col="m")
+    return wh, december
+
+
+def _rows(wh):
+    return sorted((r.k, r.v) for r in wh.read("t").collect())
+
+
+def test_rewrite_partitions_touches_only_given_months(spark):
+    wh, december = _months_of_keys(spark)
+    before = set(wh.read("t").where("k = 3").inputFiles())
+    wh.rewrite_partitions("t", "m", [dt.date(2024, 11, 1)], lambda part: part.withColumn("v", F.upper("v")))
+    assert _rows(wh) == [(1, "A"), (2, "B"), (3, "c")]
+    assert {r[0] for r in wh.read("t").where("k = 3").select(F.input_file_name()).collect()} <= before
     wh.rewrite_partitions("t", "m", [dt.date(2024, 12, 1)], lambda part: part.where(F.lit(False)))
-    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(1, "A"), (2, "B")]
+    assert _rows(wh) == [(1, "A"), (2, "B")]
+    later = spark.createDataFrame([(december + 7, 4, "d")], "nano long, k long, v string")
+    wh.insert_new_events("t", later, "nano", partition_col="m")
+    assert _rows(wh) == [(1, "A"), (2, "B"), (4, "d")]
+
+
+def test_interrupted_rewrite_leaves_the_old_rows(spark, monkeypatch):
+    wh, _ = _months_of_keys(spark)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(wh, "switch", stop)
+        wh.rewrite_partitions("t", "m", [dt.date(2024, 11, 1), dt.date(2024, 12, 1)],
+                              lambda part: part.withColumn("v", F.lit("new")))
+    assert _rows(wh) == [(1, "a"), (2, "b"), (3, "c")]
