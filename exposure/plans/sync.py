@@ -424,6 +424,15 @@ def sync_scanner(spark: SparkSession, tables_dir: str, *, as_of: dt.datetime = D
     return stored_rows(spark, root, "scanner")
 
 
+def task_purge(spark: SparkSession, tables_dir: str, *, since: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=UTC),
+               automation_id: int | None = 8001) -> DataFrame:
+    """The stored tasks table after deleting waiting or one automation's tasks created after ``since``."""
+    sync = AgentSync(spark, tables_dir, work_dir(spark, "task-purge"))
+    sync.tasks()
+    sync.purge_tasks(since, automation_id)
+    return sync.wh.read("tasks").select("updateatnano", "createatnano", "automation_id", "hcreateat")
+
+
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit log after two runs of the 'active' profile.
 

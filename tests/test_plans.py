@@ -6,6 +6,12 @@ from __future__ import annotations
 import pytest
 
 from exposure.plans import agent, integration, scanner
+from exposure.plans.inputs import Inputs
+from exposure.plans.mitigation import mitigation_pairs_from_tables
+
+
+def _mitigation_pairs(spark, tables_dir):
+    return mitigation_pairs_from_tables(Inputs(spark, tables_dir))
 
 
 def _plan(df) -> str:
@@ -13,7 +19,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("query", [agent.incidents_report, agent.keyset_page, agent.event_counts_by_type,
-                                   agent.mitigation_time_report, integration.unified_fact,
+                                   _mitigation_pairs, integration.unified_fact,
                                    integration.mitigation_kpi, scanner.severity_summary,
                                    agent.endpoint_risk_profile])
 def test_no_python_udf_or_cartesian(spark, tiny, query):

@@ -10,6 +10,7 @@ from exposure.plans import (
     agent_sql,
     integration,
     integration_sql,
+    mitigation,
     remediation,
     remediation_sql,
     scanner,
@@ -45,8 +46,8 @@ CASES = [
     (agent.incident_high_water_mark, agent_sql.HIGH_WATER_MARK_SQL, False),
     (agent.keyset_page, agent_sql.KEYSET_PAGE_SQL, True),
     (agent.quarantine_invalid_events, agent_sql.QUARANTINE_SQL, False),
-    (agent.mitigation_time_report, agent_sql.MITIGATION_TIME_REPORT_SQL, False),
-    (agent.clean_report_data, agent_sql.CLEAN_REPORT_DATA_SQL, False),
+    (mitigation.mitigation_time_report, agent_sql.MITIGATION_TIME_REPORT_SQL, False),
+    (mitigation.clean_report_data, agent_sql.CLEAN_REPORT_DATA_SQL, False),
     (agent.vulns_per_endpoint, agent_sql.VULNS_PER_ENDPOINT_SQL, False),
     (agent.stale_endpoints, agent_sql.STALE_ENDPOINTS_SQL, False),
     (agent.vulnerability_age_buckets, agent_sql.VULNERABILITY_AGE_BUCKETS_SQL, False),
@@ -61,7 +62,7 @@ CASES = [
     (agent.automation_outcomes, agent_sql.AUTOMATION_OUTCOMES_SQL, False),
     (agent.waiting_automations, agent_sql.WAITING_AUTOMATIONS_SQL, False),
     (agent.pending_reboots, agent_sql.PENDING_REBOOTS_SQL, False),
-    (agent.task_purge, agent_sql.TASK_PURGE_SQL, False),
+    (sync.task_purge, agent_sql.TASK_PURGE_SQL, False),
     (agent.epss_daily_load, agent_sql.EPSS_DAILY_LOAD_SQL, False),
     (sync.backfill_incident_windows, agent_sql.BACKFILL_WINDOWS_SQL, True),
     (integration.integration_etl, integration_sql.UNIFIED_FACT_SQL, False),

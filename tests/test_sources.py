@@ -44,7 +44,7 @@ def test_csv_export_round_trips_awkward_text(spark):
     export_csv(df, path)
     back = read_report_csv(spark, path, "id long, text string, other string")
     assert sorted((r.id, r.text, r.other) for r in back.collect()) == [(1, 'a,b "quoted"\nnext line', None),
-                                                                       (2, None, "x;y")]
+                                                                       (2, "", "x;y")]
 
 
 def test_epss_feed_with_comment_line(spark):

@@ -69,19 +69,27 @@ def test_purge_and_reboot_audit_steps(spark, tiny):
     assert audit.columns == ["endpoint_id", "hostname", "pending_reboot_since", "days_pending"]
 
 
-def test_mitigation_report_csvs_read_back(spark, tiny):
-    from exposure.plans.mitigation import mitigation_pairs_from_tables, run_mitigation_report
+def test_reports_are_stored_as_csv(spark, tiny):
     from exposure.plans.inputs import Inputs
+    from exposure.plans.mitigation import (
+        clean_report_data,
+        incident_export,
+        mitigation_pairs_from_tables,
+        mitigation_time_report,
+    )
     from exposure.sources import read_report_csv
 
-    paths = run_mitigation_report(spark, tiny, work_dir(spark, "test-report"))
-    expected = mitigation_pairs_from_tables(Inputs(spark, tiny))
-    back = read_report_csv(spark, paths["mitigation_time"],
-                           ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in expected.schema))
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
-    vulns = spark.read.option("header", True).option("multiLine", True).option("escape", '"') \
-        .csv(paths["vulnerabilities_dedup"])
-    assert vulns.count() == vulns.select("endpoint_hash", "cve").distinct().count()
+    out = work_dir(spark, "test-report")
+    inputs = Inputs(spark, tiny)
+    pairs = mitigation_pairs_from_tables(inputs)
+    assert sorted(map(tuple, mitigation_time_report(spark, tiny, out).collect())) == sorted(map(tuple, pairs.collect()))
+    vulns = clean_report_data(spark, tiny, out)
+    assert vulns.count() == vulns.select("endpoint_hash", "cve").distinct().count() > 0
+    incidents = incident_export(inputs)
+    stored = read_report_csv(spark, f"{out}/incidents_dedup", incidents.schema)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, incidents.collect()))
+    header = spark.read.text(f"{out}/mitigation_time").where(F.col("value").startswith("endpoint_id,")).count()
+    assert header > 0
 
 
 def test_report_from_landed_incident_csv(spark, tiny):
