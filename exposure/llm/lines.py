@@ -3,7 +3,9 @@
 A line is boilerplate on a site when more than a given share of the site's pages
 contain it: navigation, licence notes, footers. Pages are counted per (site, line
 fingerprint) with map-side combination, so a very large site or a very common line
-is never gathered in one task. Everything is built-in column functions.
+is never gathered in one task. A source that mixes languages or licences has a repeated
+line on only about a hundredth of its pages, so the default share lies well below that.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def boilerplate_lines(docs: DataFrame, max_share: float, min_pages: int, site_co
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_boilerplate(docs: DataFrame, max_share: float = 0.1, min_pages: int = 3, site_col: str = "source",
+def drop_boilerplate(docs: DataFrame, max_share: float = 0.002, min_pages: int = 3, site_col: str = "source",
                      text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with boilerplate lines taken out of the text, and the columns
     ``n_lines`` and ``n_dropped``.

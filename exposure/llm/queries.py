@@ -41,7 +41,7 @@ def repeat_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source's pages share."""
+    """Documents without the lines that many of their source's pages share."""
     kept = drop_boilerplate(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "source", "text", "n_lines", "n_dropped")
 

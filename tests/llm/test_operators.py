@@ -165,6 +165,14 @@ def test_boilerplate_lines_go(spark):
     assert got[20].text == "Menu\nonly" and got[21].text is None
 
 
+def test_lines_of_one_language_go_from_a_mixed_source(spark):
+    notes = {"en": "All rights reserved.", "fr": "Tous droits réservés.", "de": "Alle Rechte vorbehalten."}
+    pages = [(i, f"page {i}\n{notes[lang]}" if i % 25 == 0 else f"page {i}", "s")
+             for i, lang in enumerate(["en", "fr", "de"] * 200)]
+    kept = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: f"page {i}" for i, _, _ in pages}
+
+
 def test_languages_of_held_out_texts(spark):
     # Invented sentences, enough to tell two languages apart.
     en, de = ["the house and the garden are here", "there is the light of the morning"], ["das haus und der garten sind hier", "da ist das licht des morgens"]
