@@ -29,8 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take lines out that many pages of a source share; documents left without text go."""
-    kept = drop_boilerplate(docs.select(*COLUMNS)).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    """Take lines out that many pages of a source share.
+
+    A document of such lines alone stays whole: it may be one of many near copies, of which
+    a later stage keeps one.
+    """
+    kept = drop_boilerplate(docs.select(*COLUMNS, F.col("text").alias("whole")))
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    kept = kept.withColumn("text", F.when(emptied, F.col("whole")).otherwise(F.col("text")))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -1,7 +1,8 @@
 """Boilerplate line removal by site-relative frequency.
 
 A line is boilerplate on a site when more than a given share of the site's pages
-contain it: navigation, licence notes, footers. Pages are counted per (site, line
+contain it: navigation, licence notes, footers. Copies of one text count as a single
+page, so a document is no boilerplate for being repeated. Pages are counted per (site, line
 fingerprint) with map-side combination, so a very large site or a very common line
 is never gathered in one task. A source that mixes languages or licences has a repeated
 line on only about a hundredth of its pages, so the default share lies well below that.
@@ -19,14 +20,15 @@ from exposure.session import materialize
 def boilerplate_lines(docs: DataFrame, max_share: float, min_pages: int, site_col: str = "source",
                       text_col: str = "text") -> DataFrame:
     """(site, lines): fingerprints of the lines found on more than ``max_share`` of the
-    site's pages and on at least ``min_pages`` of them.
+    site's distinct pages and on at least ``min_pages`` of them.
 
     A site has at most (mean distinct lines per page) / ``max_share`` such lines. Blank
     lines are never boilerplate. Rows without a site form one site of their own.
     """
     fingerprints = F.array_distinct(F.transform(F.split(text_col, "\n", -1), lambda line: F.xxhash64(line)))
-    pages = docs.select(F.col(site_col).alias("site"), fingerprints.alias("found"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    pages = docs.select(F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), fingerprints.alias("found"))
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    pages = pages.groupBy("site", "page").agg(F.first("found").alias("found"))
     counts = (pages.select("site", F.explode("found").alias("line"))
               .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     sites = totals.withColumnRenamed("site", "_site")

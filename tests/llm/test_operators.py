@@ -173,6 +173,12 @@ def test_lines_of_one_language_go_from_a_mixed_source(spark):
     assert {r.doc_id: r.text for r in kept} == {i: f"page {i}" for i, _, _ in pages}
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    pages = [(i, "first line\nsecond line", "s") for i in range(9)] + [(i, f"page {i}\nFooter", "s") for i in range(10, 14)]
+    kept = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: t.removesuffix("\nFooter") for i, t, _ in pages}
+
+
 def test_languages_of_held_out_texts(spark):
     # Invented sentences, enough to tell two languages apart.
     en, de = ["the house and the garden are here", "there is the light of the morning"], ["das haus und der garten sind hier", "da ist das licht des morgens"]

@@ -26,3 +26,13 @@ def test_one_document_of_each_group_stays(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6]
+
+
+def test_groups_of_copies_outlast_line_removal(spark):
+    lines = [f"line {i} " + " ".join(f"word{i}x{j}" for j in range(30)) for i in range(4)]
+    near = ["\n".join(line for j, line in enumerate(lines) if j != i) for i in range(4)]
+    texts = ["one text\nin two lines"] * 5 + near
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_site_boilerplate(spark, docs, "")
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {i: (t, len(t)) for i, t in enumerate(texts)}
