@@ -5,8 +5,9 @@ others, each host's paths are generalised into templates: going down from the ro
 a path segment that many pages of its branch share stays literal, all the others
 become one wildcard. Pages decided by rules serve as labels. Sibling templates whose
 blocked shares do not differ statistically are judged together, and a template is
-rejected when its smoothed blocked share exceeds a threshold. Everything is built-in
-column functions.
+rejected when its smoothed blocked share exceeds a threshold. Templates without labels
+on their host are judged by the same template elsewhere, then by their domain.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -66,36 +67,47 @@ def _salt() -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")
 
 
-def path_templates(pages: DataFrame, depth: int = 3, min_share: float = 0.02, min_pages: int = 2) -> DataFrame:
+def path_templates(pages: DataFrame, min_share: float = 0.02, min_pages: int = 2) -> DataFrame:
     """Add ``template`` to rows that have ``id``, ``host`` and ``path``.
 
     A segment stays literal where at least ``min_pages`` pages and a share of
     ``min_share`` of its branch have it, so a branch has at most 1/``min_share``
-    literal children however many pages its host has. Segments deeper than
-    ``depth`` fall under one final ``**``.
+    literal children however many pages its host has. The template has as many
+    segments as the path.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/", -1)
-    pages = pages.select("*", segments.alias("_segments"), F.lit("").alias("template"),
-                         _salt().alias("_salt"))
-    for level in range(depth):
+    pages = pages.select("*", segments.alias("_segments"), F.lit("").alias("template"), _salt().alias("_salt"))
+    level, placed = 0, None
+    while placed is None or not pages.isEmpty():
         step = F.get("_segments", F.lit(level))
-        pages = pages.withColumn("_step", step)
-        children = (pages.where("_step is not null").groupBy("host", "template", "_step")
-                    .agg(F.count("*").alias("_n")))
+        children = pages.groupBy("host", "template", step.alias("_step")).agg(F.count("*").alias("_n"))
+        branches = children.groupBy("host", "template").agg(F.sum("_n").alias("_all")).where(F.col("_all") >= min_pages)
         # Only children that could stay literal are kept, so few rows meet per branch.
-        branches = children.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
         literal = (children.where(F.col("_n") >= min_pages).join(branches, ["host", "template"])
                    .where(F.col("_n") >= min_share * F.col("_all"))
-                   .select("host", "template", "_step", F.lit(True).alias("_literal"),
-                           F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")))
-        pages = pages.join(literal, ["host", "template", "_step", "_salt"], "left")
-        pages = pages.withColumn("template", F.when(F.col("_step").isNull(), F.col("template"))
-                                 .otherwise(F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_step")).otherwise("*"))))
+                   .groupBy("host", "template").agg(F.collect_set("_step").alias("_found")))
+        shared = (branches.join(literal, ["host", "template"], "left")
+                  .select("host", "template", F.coalesce("_found", F.array().cast("array<string>")).alias("_literal"),
+                          F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")))
+        pages = pages.join(shared, ["host", "template", "_salt"], "left")
+        # No segment of a page that is alone in its branch can stay literal.
+        alone, rest = F.col("_literal").isNull(), F.size("_segments") - level
+        below = F.when(alone, F.expr(f"repeat('/*', size(_segments) - {level})")).otherwise(
+            F.concat(F.lit("/"), F.when(F.array_contains("_literal", step), step).otherwise("*")))
+        pages = pages.withColumns({"template": F.concat("template", below), "_deeper": ~alone & (rest > 1)})
         # Stored, since the next level reads these rows twice.
         pages = materialize(pages.drop("_literal"), "url-templates")
-    deeper = F.size("_segments") > depth
-    return pages.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))) \
-        .drop("_segments", "_step", "_salt")
+        ended = pages.where("not _deeper").drop("_segments", "_salt", "_deeper")
+        placed = ended if placed is None else placed.unionByName(ended)
+        pages, level = pages.where("_deeper").drop("_deeper"), level + 1
+    return placed
+
+
+def _domains(host: Column) -> Column:
+    """The host and its parent domains, without top-level ones."""
+    names = F.split(host, r"\.", -1)
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(names) - 1, F.lit(1))),
+                       lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
 
 
 def judge_templates(pages: DataFrame, z: float = 1.96, smoothing: float = 1.0, max_blocked: float = 0.8) -> DataFrame:
@@ -103,23 +115,44 @@ def judge_templates(pages: DataFrame, z: float = 1.96, smoothing: float = 1.0, m
     ``label`` of allow, block or null.
 
     Labelled siblings within ``z`` standard errors of their parent's blocked share are
-    merged and share their counts. Without labels the share is one half.
+    merged and share their counts. A template without labels on its host has the share of
+    the same template on all hosts, else that of the host or its nearest parent domain
+    with labels, else one half.
     """
+    def purity(n: Column, bad: Column) -> Column:
+        return (bad + smoothing) / (n + 2 * smoothing)
+
     counts = (pages.groupBy("host", "template")
               .agg(F.count("label").alias("n"), F.count(F.when(F.col("label") == "block", 1)).alias("bad"))
               .withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")))
-    parents = counts.groupBy("host", "parent").agg(F.sum("n").alias("_n"), F.sum("bad").alias("_bad"))
-    share = F.col("_bad") / F.greatest(F.col("_n"), F.lit(1))
-    error = F.sqrt(share * (1 - share) / F.greatest(F.col("n"), F.lit(1)))
-    similar = (F.col("n") > 0) & (F.abs(F.col("bad") / F.greatest(F.col("n"), F.lit(1)) - share) <= z * error)
-    siblings = counts.join(parents, ["host", "parent"]).withColumn("similar", similar)
+    labelled = counts.where("n > 0")
+    parents = labelled.groupBy("host", "parent").agg(F.sum("n").alias("_n"), F.sum("bad").alias("_bad"))
+    share = F.col("_bad") / F.col("_n")
+    error = F.sqrt(share * (1 - share) / F.col("n"))
+    similar = F.abs(F.col("bad") / F.col("n") - share) <= z * error
+    siblings = labelled.join(parents, ["host", "parent"]).withColumn("similar", similar)
     merged = (siblings.where("similar").groupBy("host", "parent")
               .agg(F.sum("n").alias("_mn"), F.sum("bad").alias("_mbad")))
-    judged = siblings.join(merged, ["host", "parent"], "left")
     n = F.when(F.col("similar"), F.col("_mn")).otherwise(F.col("n"))
     bad = F.when(F.col("similar"), F.col("_mbad")).otherwise(F.col("bad"))
-    blocked = (bad + smoothing) / (n + 2 * smoothing)
-    return judged.select("host", "template", blocked.alias("blocked_share"), (blocked > max_blocked).alias("rejected"))
+    known = siblings.join(merged, ["host", "parent"], "left").select("host", "template", purity(n, bad).alias("blocked_share"))
+
+    # Many hosts share a template or a domain, so these joins are spread over several keys.
+    salt = F.pmod(F.xxhash64("host"), F.lit(SALTS)).cast("int").alias("_salt")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    everywhere = labelled.groupBy("template").agg(purity(F.sum("n"), F.sum("bad")).alias("_everywhere")).select("*", salts)
+    domains = (labelled.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+               .select(F.explode(_domains(F.col("host"))).alias("_domain"), "n", "bad")
+               .groupBy("_domain").agg(purity(F.sum("n"), F.sum("bad")).alias("_share")).select("*", salts))
+    # Without a host there is no URL to judge.
+    unknown = counts.where("n = 0").select("host", "template", salt)
+    nearest = (unknown.where("host != ''").select("host", "_salt").distinct()
+               .select("host", "_salt", F.explode(_domains(F.col("host"))).alias("_domain")).join(domains, ["_domain", "_salt"])
+               .groupBy("host").agg(F.max_by("_share", F.length("_domain")).alias("_nearest")))
+    guessed = (unknown.join(everywhere, ["template", "_salt"], "left").join(nearest, "host", "left")
+               .select("host", "template", F.when(F.col("host") != "", F.coalesce("_everywhere", "_nearest")).alias("_guess"))
+               .select("host", "template", F.coalesce("_guess", F.lit(0.5)).alias("blocked_share")))
+    return known.unionByName(guessed).withColumn("rejected", F.col("blocked_share") > max_blocked)
 
 
 def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, id_col: str = "page_id",

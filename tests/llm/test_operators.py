@@ -218,6 +218,16 @@ def test_url_rules_and_templates(spark):
     assert got[6] == ("plain.com", "", None, "allow") and got[7][2] == "com/"
 
 
+def test_urls_without_a_rule_follow_labelled_templates(spark):
+    urls = [f"http://{host}/{top}/{i}" for i in range(9) for host, top in
+            [("a.shop.net", "fr"), ("b.com", "en"), ("c.org", "fr"), ("c.org", "en"), ("d.shop.net", "new/in/stock")]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {(r.host, r.template): (r.rule, r.verdict) for r in filter_urls(pages).collect()}
+    assert got == {("a.shop.net", "/fr/*"): ("net/fr/", "block"), ("b.com", "/en/*"): ("com/", "allow"),
+                   ("c.org", "/fr/*"): (None, "block"), ("c.org", "/en/*"): (None, "allow"),
+                   ("d.shop.net", "/new/in/stock/*"): (None, "block")}
+
+
 @pytest.mark.parametrize("run", [remove_repeats, near_duplicates, score_texts, pack, find_secrets, drop_boilerplate,
                                  lambda d: identify(d, train(d))])
 def test_empty_tables_give_empty_results(docs, run):
