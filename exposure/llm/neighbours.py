@@ -8,7 +8,8 @@ finds every code within the radius. The radius grows until enough codes are foun
 those are ranked by the inner products of the original vectors.
 
 All rows are indexed, in blocks of bounded size; every query visits every block, and the
-best of all blocks are merged.
+best of all blocks are merged. Within a block, vectors of similar length have an index of
+their own, so that a few long ones do not blur the codes of the others.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SAMPLE_ROWS = 10_000
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 4096
 #: Codes that the growing radius has to reach in a block, per neighbour wanted.
 RERANKED = 16
+#: Ratio of the longest to the shortest vector of an index.
+LENGTH_RATIO = 1.2
 FOUND = "query_id long, id long, score double"
 
 
@@ -70,14 +73,26 @@ class SubstringIndex:
         return places[distance <= radius]
 
 
+def lifted(vectors: np.ndarray) -> np.ndarray:
+    """One more component gives all rows the longest one's norm, so that angles rank as inner products do."""
+    squares = (vectors * vectors).sum(axis=1)
+    return np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+
+
+def by_length(vectors: np.ndarray) -> list[np.ndarray]:
+    """Places of the rows of each group of similar norm; norms near 1 share a group."""
+    group = np.rint(np.log(np.linalg.norm(vectors, axis=1)) / np.log(LENGTH_RATIO))
+    return [np.flatnonzero(group == one) for one in np.unique(group)]
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  query_codes: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of one block for each query, other than the query itself."""
+    """The ``k`` best rows of one index for each query, other than the query itself."""
     index, enough, radius = SubstringIndex(codes), min(len(ids), RERANKED * k + 1), BITS * 3 // 8
     out = []
     for query_id, query, code in zip(query_ids, queries, query_codes, strict=True):
         reach = radius
-        places = index.within(code, reach)
+        places = index.within(code, reach) if enough < len(ids) else np.arange(len(ids))
         while len(places) < enough:
             reach += BITS // 64
             places = index.within(code, reach)
@@ -100,30 +115,30 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("query")).where(usable & F.col("id").isNotNull())
-    norm = F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("n"), F.count(F.when(F.col("query"), 1)).alias("queries"), F.max(norm).alias("longest"))
+        F.count("*").alias("n"), F.count(F.when(F.col("query"), 1)).alias("queries"))
     most = sizes.orderBy(F.desc("n"), "size").first()
     if most is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
     rows = rows.where(F.size("vector") == most["size"])
 
-    def lifted(data: np.ndarray, query: bool) -> np.ndarray:
-        """One more component gives all rows the same norm, so that angles rank as inner products do."""
-        rest = np.zeros(len(data)) if query else np.sqrt(np.maximum(most["longest"] - (data * data).sum(axis=1), 0))
-        return np.column_stack([data, rest])
-
     sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    rotations = learn_rotations(lifted(np.stack(sample), query=False))
+    sample = np.stack(sample)
+    sample = np.vstack([lifted(sample[places]) for places in by_length(sample)])
+    rotations = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True))
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         asked, stored = cell[cell["query"]], cell[~cell["query"]]
         if asked.empty or stored.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         data, queries = np.stack(stored["vector"]), np.stack(asked["vector"])
-        codes = np.packbits(lifted(data, query=False) @ rotations > 0, axis=1)
-        query_codes = np.packbits(lifted(queries, query=True) @ rotations > 0, axis=1)
-        return search_block(stored["id"].to_numpy(), data, codes, asked["id"].to_numpy(), queries, query_codes, k)
+        ids, query_ids = stored["id"].to_numpy(), asked["id"].to_numpy()
+        query_codes = np.packbits(queries @ rotations[:-1] > 0, axis=1)
+        found = []
+        for places in by_length(data):
+            codes = np.packbits(lifted(data[places]) @ rotations > 0, axis=1)
+            found.append(search_block(ids[places], data[places], codes, query_ids, queries, query_codes, k))
+        return pd.concat(found)
 
     def dealt(count: int, size: int, seed: int) -> tuple[Column, Column]:
         """A row's own block, and all blocks."""

@@ -206,6 +206,19 @@ def test_nearest_vectors(spark):
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_of_uneven_length(spark):
+    data = np.random.default_rng(4).normal(size=(4000, 64))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    data[:3] *= 3
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest(frame, F.col("vec_id") % 40 == 7, k=10).toPandas()
+    scores, hits = data @ data.T, 0
+    np.fill_diagonal(scores, -np.inf)
+    for query, rows in found.groupby("query_id"):
+        hits += len(set(np.argsort(-scores[query])[:10]) & set(rows.id))
+    assert hits >= 0.9 * 10 * 100
+
+
 def test_url_rules_and_templates(spark):
     urls = ["HTTP://WWW.Example.COM/en/1?x", "http://a.example.com/en/2", "https://b.net/fr/3#t", "http://c.org/x/1", "no scheme", None,
             "http://plain.com", "http://notexample.com/en/1"]
