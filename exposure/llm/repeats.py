@@ -1,10 +1,9 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Suffixes are sorted into buckets as in bucket-pointer refinement, as far as needed to
-tell whether their first ``LENGTH`` bytes occur elsewhere. Each position first has the
-bucket of its byte; the bucket of twice the length follows from the identifiers at the
-position and at the offset behind it, and every refinement reuses the last one. Buckets
-are 64-bit fingerprints, so equal strings share a bucket in all parts of the corpus.
+No suffixes are sorted: strings of ``LENGTH`` bytes are compared by 64-bit fingerprints,
+their buckets. Each position first has the bucket of its byte; the bucket of twice the
+length follows from those at the position and at the offset behind it. Equal strings so
+share a bucket in all parts of the corpus, which ranks from sorting one part would not give.
 
 Only few buckets have to be compared across the corpus. Neighbouring positions whose
 strings share the same least ``SEED``-byte bucket form a run. A run whose seed occurs
