@@ -169,20 +169,6 @@ def purge_tasks(stored: DataFrame, since: dt.datetime, automation_id: int | None
     return stored.where(~doomed)
 
 
-def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Union of a stored table and a batch that may carry new columns.
-
-    Columns missing on either side read as NULL, so old rows stay readable
-    under the widened schema.
-    """
-    return stored.unionByName(batch, allowMissingColumns=True)
-
-
-def surrogate_key(*cols: Column | str) -> Column:
-    """A stable 64-bit surrogate derived from a natural key (no global counter)."""
-    return F.xxhash64(*cols)
-
-
 def run_audit(runs: DataFrame) -> DataFrame:
     """One row per error of each run, or one 'No Errors' row for a clean run.
 

@@ -220,19 +220,21 @@ def vulns_per_endpoint(endpoints: DataFrame, open_vulns: DataFrame, buckets: Dat
 
 
 def count_drift(endpoints: DataFrame, stored: DataFrame, remote: DataFrame,
-                key: str = "endpoint_id") -> DataFrame:
+                key: str = "endpoint_id", content: Sequence[str] = ()) -> DataFrame:
     """Inventory endpoints whose stored and remote row counts differ (0 when absent).
 
-    ``stored`` and ``remote`` carry one row per vulnerability row with ``key``.
+    ``stored`` and ``remote`` carry one row per vulnerability row with ``key``. With
+    ``content`` columns an endpoint also counts as changed when its rows differ in them:
+    the sum of the rows' hashes does not depend on their order.
     """
-    s = stored.groupBy(key).agg(F.count(F.lit(1)).alias("stored_count"))
-    r = remote.groupBy(key).agg(F.count(F.lit(1)).alias("remote_count"))
+    digest = F.sum(F.xxhash64(*content).cast("decimal(38,0)")) if content else F.lit(0)
+    s = stored.groupBy(key).agg(F.count(F.lit(1)).alias("stored_count"), digest.alias("_stored"))
+    r = remote.groupBy(key).agg(F.count(F.lit(1)).alias("remote_count"), digest.alias("_remote"))
     e = endpoints.select(F.col("endpointId").alias(key), F.col("endpointHash").alias("endpoint_hash"))
+    stored_rows, remote_rows = (F.coalesce(c, F.lit(0)).cast("long") for c in ("stored_count", "remote_count"))
     return (e.join(s, key, "left").join(r, key, "left")
-            .select(key, "endpoint_hash",
-                    F.coalesce("stored_count", F.lit(0)).cast("long").alias("stored_count"),
-                    F.coalesce("remote_count", F.lit(0)).cast("long").alias("remote_count"))
-            .where(F.col("stored_count") != F.col("remote_count")))
+            .where((stored_rows != remote_rows) | (F.col("_stored") != F.col("_remote")))
+            .select(key, "endpoint_hash", stored_rows.alias("stored_count"), remote_rows.alias("remote_count")))
 
 
 # --------------------------------------------------------------------------- vulnerabilities

@@ -37,7 +37,7 @@ def load_landed_pages(spark: SparkSession, pages_dir: str, warehouse: str) -> Da
         else:
             rows = scan_agent_pages(spark, path, entity)
             announced = announced_rows(spark, path)
-        wh.switch(entity, rows.select(*columns))
+        wh.overwrite(entity, rows.select(*columns))
         reports.append(wh.read(entity).agg(
             F.lit(entity).alias("entity"), F.lit(announced).cast("long").alias("announced"),
             F.count("*").alias("loaded"), F.count_distinct(columns[0]).alias("distinct_keys"),

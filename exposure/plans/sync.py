@@ -1,21 +1,24 @@
 """Sync profiles: which stored tables a run reloads, and how.
 
 A run is a sequence of Spark jobs over one warehouse. Each step is isolated:
-a failed step is recorded and the run carries on. After the steps the
+a failed step is recorded, its changes are taken back and the run carries on. After the steps the
 dashboard views are registered as temporary views and the run is audited
 (one row per error, or a single 'No Errors' row).
 
 Load modes per table:
 
-* snapshot tables (endpoints, groups, memberships, apps) are overwritten;
+* snapshot tables (endpoints, groups, memberships, apps) are replaced;
   the endpoints snapshot keeps the previous table when the input is empty;
 * the status history is appended, partitioned by run date, and never cleared;
 * key-only tables (attributes, risk factors, events) get a primary-key
   insert: only keys not yet stored, the first row of each key;
 * the tasks table is month-partitioned: versions are appended, updates
   rewrite only the months of the runs they touch;
-* tables rewritten from their own contents (active vulnerabilities, patches,
-  scanner tables) are written as a new version and switched.
+* keyed tables (active vulnerabilities, patches, scanner tables) are split into
+  buckets by endpoint or asset, and a merge rewrites only the buckets it changes.
+
+All tables that a run changes become current together at its end; a run that is
+stopped leaves readers on the whole run before.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ from exposure.operators.merge import (
 )
 from exposure.plans.agent import ACTIVE_COLUMNS, active_reject_rules
 from exposure.plans.inputs import DEFAULT_AS_OF, Inputs
-from exposure.session import run_concurrently, work_dir
+from exposure.session import materialize, run_concurrently, work_dir
 from exposure.sinks.tables import export_csv
 from exposure.sinks.warehouse import Warehouse
 
@@ -57,12 +60,15 @@ class AgentSync:
     """Load steps of the agent's tables into one warehouse.
 
     An event table that holds nothing yet starts ``history_months`` before ``as_of``
-    (None: with the first event).
+    (None: with the first event). With ``drift_by_content`` an endpoint whose open
+    vulnerabilities changed is reloaded even if their number did not.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse: str,
-                 as_of: dt.datetime = DEFAULT_AS_OF, history_months: int | None = None):
+                 as_of: dt.datetime = DEFAULT_AS_OF, history_months: int | None = None,
+                 drift_by_content: bool = False):
         self.spark = spark
+        self.drift_by_content = drift_by_content
         self.inputs = Inputs(spark, tables_dir)
         self.wh = Warehouse(spark, warehouse)
         self.as_of = as_of
@@ -105,34 +111,36 @@ class AgentSync:
     def _active_incoming(self) -> DataFrame:
         tagged = tag_rejects(nz.normalize_active_vulns(self.inputs.open_vulns), active_reject_rules())
         rejected = tagged.where(F.col("rejected")).select(*ACTIVE_COLUMNS, "reason")
-        self.wh.switch("active_vulnerabilities_rejects", rejected)
+        self.wh.overwrite("active_vulnerabilities_rejects", rejected)
         return tagged.where(~F.col("rejected")).select(*ACTIVE_COLUMNS)
 
     def vulnerabilities(self) -> None:
         """Full reload of the active vulnerabilities."""
-        self.wh.switch("active_vulnerabilities", self._active_incoming())
+        self.wh.create_keyed("active_vulnerabilities", self._active_incoming(), ["endpoint_id"])
 
     def active_vulnerabilities(self) -> None:
-        """Reload only endpoints whose row count drifted from the stored count."""
+        """Reload only endpoints whose rows drifted from the stored ones."""
         stored = self.wh.read("active_vulnerabilities")
         incoming = self._active_incoming()
         if stored is None:
-            self.wh.switch("active_vulnerabilities", incoming)
+            self.wh.create_keyed("active_vulnerabilities", incoming, ["endpoint_id"])
             return
-        changed = rp.count_drift(self.inputs.agent_endpoints, stored, incoming)
-        self.wh.switch("active_vulnerabilities",
-                       replace_changed_endpoints(stored, incoming, changed.select("endpoint_id")))
+        changed = materialize(rp.count_drift(
+            self.inputs.agent_endpoints, stored, incoming,
+            content=ACTIVE_COLUMNS if self.drift_by_content else ()).select("endpoint_id"), "drifted-endpoints")
+        self.wh.merge("active_vulnerabilities", changed,
+                      lambda rows: replace_changed_endpoints(rows, incoming, changed))
 
     def patches(self) -> None:
         """Replace the pending patches of every endpoint in the answer, keep the others."""
         incoming = nz.flatten_patch_buckets(self.inputs.patch_buckets, self.as_of)
         stored = self.wh.read("patches")
         if stored is None:
-            self.wh.switch("patches", incoming)
+            self.wh.create_keyed("patches", incoming, ["endpoint_hash"])
             return
         refreshed = self.inputs.patch_buckets.select(F.col("endpointHash").alias("endpoint_hash"))
-        self.wh.switch("patches", replace_changed_endpoints(stored, incoming, refreshed,
-                                                            key="endpoint_hash"))
+        self.wh.merge("patches", refreshed,
+                      lambda rows: replace_changed_endpoints(rows, incoming, refreshed, key="endpoint_hash"))
 
     # -- tasks
     # The tasks table is partitioned by the month its run was created; all
@@ -249,17 +257,22 @@ class AgentSync:
         self.wh.insert_new_events("impersonations", nz.normalize_impersonations(ev))
 
     # -- scanner
+    def _upsert(self, name: str, incoming: DataFrame, upsert: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Upsert into a table keyed by asset; only buckets of incoming assets are rewritten."""
+        if self.wh.read(name) is None:
+            self.wh.create_keyed(name, upsert(None), ["asset_uuid"])
+        else:
+            self.wh.merge(name, incoming, upsert)
+
     def scanner(self) -> None:
         """Upsert scanner assets and findings; findings of vanished assets go."""
         i = self.inputs
-        assets = upsert_scanner_assets(self.wh.read("scanner_assets"),
-                                       nz.normalize_scanner_assets(i.scanner_assets), self.as_of)
-        self.wh.switch("scanner_assets", assets)
-        assets = self.wh.read("scanner_assets")
-        findings = upsert_scanner_findings(self.wh.read("scanner_findings"),
-                                           nz.normalize_scanner_findings(i.scanner_findings),
-                                           assets.select("asset_uuid"), self.as_of)
-        self.wh.switch("scanner_findings", findings)
+        assets = nz.normalize_scanner_assets(i.scanner_assets)
+        self._upsert("scanner_assets", assets, lambda rows: upsert_scanner_assets(rows, assets, self.as_of))
+        known = self.wh.read("scanner_assets").select("asset_uuid")
+        findings = nz.normalize_scanner_findings(i.scanner_findings)
+        self._upsert("scanner_findings", findings,
+                     lambda rows: upsert_scanner_findings(rows, findings, known, self.as_of))
         self.wh.overwrite("unified_assets",
                           rp.unified_assets(i.agent_endpoints, self.wh.read("scanner_assets"),
                                             self.as_of))
@@ -316,6 +329,8 @@ def run_sync(spark: SparkSession, tables_dir: str, warehouse: str, profile: str,
              steps: dict[str, Callable[[], None]] | None = None) -> DataFrame:
     """Run one profile; returns the audit rows of the run (also appended to ``run_audit``).
 
+    Its tables become current together when all steps are done.
+
     ``steps`` may override or add named steps (used to run a custom step list).
     """
     sync = AgentSync(spark, tables_dir, warehouse, as_of, history_months)
@@ -324,22 +339,24 @@ def run_sync(spark: SparkSession, tables_dir: str, warehouse: str, profile: str,
         actions.update(steps)
     started = dt.datetime.now(UTC)
     errors: list[str] = []
-    for name, action in actions.items():
-        try:
-            action()
-        except Exception as exc:  # a failed step is recorded; the run carries on
-            errors.append(f"{name}: {type(exc).__name__}: {exc}")
-            traceback.print_exc()
+    with sync.wh.release():
+        for name, action in actions.items():
+            try:
+                with sync.wh.step():
+                    action()
+            except Exception as exc:  # a failed step is recorded; the run carries on
+                errors.append(f"{name}: {type(exc).__name__}: {exc}")
+                traceback.print_exc()
+        ended = dt.datetime.now(UTC)
+        run = spark.createDataFrame(
+            [(uuid.uuid4().int >> 65, started.replace(tzinfo=None), ended.replace(tzinfo=None), errors,
+              ",".join(actions))],
+            "id LONG, starttime TIMESTAMP_NTZ, endtime TIMESTAMP_NTZ, errors ARRAY<STRING>, reports STRING")
+        audit = run_audit(run.select("id", F.col("starttime").cast("timestamp").alias("starttime"),
+                                     F.col("endtime").cast("timestamp").alias("endtime"),
+                                     "errors", "reports"))
+        sync.wh.append("run_audit", audit)
     sync.register_views()
-    ended = dt.datetime.now(UTC)
-    run = spark.createDataFrame(
-        [(uuid.uuid4().int >> 65, started.replace(tzinfo=None), ended.replace(tzinfo=None), errors,
-          ",".join(actions))],
-        "id LONG, starttime TIMESTAMP_NTZ, endtime TIMESTAMP_NTZ, errors ARRAY<STRING>, reports STRING")
-    audit = run_audit(run.select("id", F.col("starttime").cast("timestamp").alias("starttime"),
-                                 F.col("endtime").cast("timestamp").alias("endtime"),
-                                 "errors", "reports"))
-    sync.wh.append("run_audit", audit)
     return sync.wh.read("run_audit")
 
 

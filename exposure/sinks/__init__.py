@@ -1,23 +1,5 @@
-"""Table writers used by the load jobs."""
+"""Stored tables of the load jobs, and exports."""
 
-from exposure.sinks.tables import (
-    append_partitioned,
-    export_csv,
-    full_refresh,
-    publish_jdbc,
-    replace_partitions,
-    write_and_switch,
-    current_version,
-    read_current,
-)
+from exposure.sinks.tables import export_csv, publish_jdbc
 
-__all__ = [
-    "append_partitioned",
-    "current_version",
-    "export_csv",
-    "full_refresh",
-    "publish_jdbc",
-    "read_current",
-    "replace_partitions",
-    "write_and_switch",
-]
+__all__ = ["export_csv", "publish_jdbc"]

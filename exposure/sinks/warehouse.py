@@ -1,33 +1,37 @@
 """Named stored tables below one root folder.
 
-Snapshot tables are overwritten, logs are appended, tables that a load
-rewrites from their own contents (upserts, purges, reloads) are written as
-new versions and switched, and date-keyed tables replace single partitions.
+Every change writes new files and then publishes a release (:mod:`exposure.sinks.releases`),
+so a table is never seen half written. Within :meth:`Warehouse.release` all changes of a run
+are published together.
+
+Snapshots are replaced, logs are appended, events are inserted once per key into monthly
+partitions, and keyed tables are split into buckets of which a merge rewrites only those
+that its batch touches.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from exposure.operators.incremental import high_water_mark
 from exposure.operators.merge import first_per_key, insert_new
-from exposure.sinks.tables import (
-    append_partitioned,
-    current_version,
-    full_refresh,
-    replace_partitions,
-    write_and_switch,
-)
-
+from exposure.sinks.releases import Entry, Releases
 
 # Rows per event-table file.
 ROWS_PER_FILE = 1_000_000
-# Partition column of event tables that tells rewritten rows of a month from older ones.
-REVISION, FIRST_REVISION = "revision", "first"
+# Folder level that keeps the files of different writes apart.
+LOAD = "load"
+# Partition column of keyed tables, and the rows that a bucket is made for.
+BUCKET, ROWS_PER_BUCKET = "key_bucket", 250_000
+MIN_BUCKETS, MAX_BUCKETS = 16, 8192
 
 
 def month_of(nanos):
@@ -36,66 +40,157 @@ def month_of(nanos):
     return F.trunc(F.to_date(F.timestamp_micros(micros)), "month")
 
 
+def _folder_of(column: str, value) -> str:
+    """Name of the folder that holds a partition value."""
+    if isinstance(value, dt.date):
+        value = value.isoformat()
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _widened(old: StructType, new: StructType) -> StructType:
+    """The old columns, then those that only the new schema has."""
+    return StructType([*old, *(f for f in new if f.name not in old.names)])
+
+
 class Warehouse:
     """Stored tables of one deployment, each a folder ``root/name``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.releases = Releases(spark, self.root)
+        self._lock = threading.RLock()
+        # Inside release(): table -> (entry before, entry now); None outside.
+        self._staged: dict[str, tuple[str | None, str]] | None = None
+        self._written: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        """True when the folder holds data files or partition folders."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        return any(not st.getPath().getName().startswith(("_", "."))
-                   for st in fs.listStatus(hpath))
+    # -- releases
+    @contextmanager
+    def release(self) -> Iterator[None]:
+        """Publish all changes made inside the block at once.
 
-    def read(self, name: str, *, merge_schema: bool = False) -> DataFrame | None:
+        Reads inside see them before; everybody else sees the release before until the
+        block ends. If it fails, nothing is published and the files it wrote are removed.
+        """
+        if self._staged is not None:
+            raise RuntimeError("a release is already open")
+        self._staged, self._written = {}, []
+        try:
+            yield
+            if self._staged:
+                self.releases.publish(self._staged)
+        except BaseException:
+            self._forget(0)
+            raise
+        finally:
+            self._staged = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Within a release: take back the changes of a step that fails, and keep the others."""
+        before, written = dict(self._staged), len(self._written)
+        try:
+            yield
+        except BaseException:
+            self._staged = before
+            self._forget(written)
+            raise
+
+    def _forget(self, written: int) -> None:
+        """Remove what this run wrote after its first ``written`` files and folders."""
+        for path in self._written[written:]:
+            self.releases.delete(path)
+        del self._written[written:]
+
+    def _together(self):
+        """The open release, or else one of its own for several changes."""
+        return self.release() if self._staged is None else nullcontext()
+
+    def _current(self, name: str) -> tuple[str | None, Entry | None]:
+        staged = (self._staged or {}).get(name)
+        entry = staged[1] if staged else self.releases.latest()[1].get(name)
+        return entry, None if entry is None else self.releases.entry(entry)
+
+    def _change(self, name: str, before: str | None, entry: Entry) -> None:
+        after = self.releases.add_entry(name, entry)
+        with self._lock:
+            if self._staged is None:
+                self.releases.publish({name: (before, after)})
+            else:
+                first = self._staged[name][0] if name in self._staged else before
+                self._staged[name] = (first, after)
+                self._written.append(self.releases.entry_path(after))
+
+    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> list[str]:
+        """Write rows as new files of a table that nobody sees yet; returns the files."""
+        load = f"{LOAD}={uuid.uuid4().hex}"
+        folder = f"{self.path(name)}/{load}"
+        if self._staged is not None:
+            self._written.append(folder)
+        df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(folder)
+        return [f"{load}/{file}" for file in self.releases.data_files(folder)]
+
+    # -- reading
+    def _frame(self, name: str, entry: Entry, files: Sequence[str], *extra: Column) -> DataFrame:
+        if not files:
+            return self.spark.createDataFrame([], entry.schema)
+        schema = StructType([*entry.schema]).add(LOAD, "string")
+        table = (self.spark.read.schema(schema).option("basePath", self.path(name))
+                 .parquet(*[f"{self.path(name)}/{file}" for file in files]))
+        return table.select(*[F.col(f"`{c}`") for c in entry.schema.names], *extra)
+
+    def read(self, name: str) -> DataFrame | None:
         """The stored table, or None if it was never written.
 
-        A switched table resolves to its current version.
+        The result stays on the files that are current now. Columns added by a later load
+        are NULL in older rows.
         """
-        version = current_version(self.spark, self.path(name))
-        if version is not None:
-            return self.spark.read.parquet(version)
-        if not self._exists(self.path(name)):
+        _, entry = self._current(name)
+        if entry is None:
             return None
-        reader = self.spark.read
-        if merge_schema:
-            reader = reader.option("mergeSchema", True)
-        table = reader.parquet(self.path(name))
-        if REVISION not in table.columns:
-            return table
-        # The revision is the last partition column, behind the one that is rewritten.
-        return table.where(F.col(REVISION) == self._current_revision(name, table.columns[-2])).drop(REVISION)
+        table = self._frame(name, entry, entry.files)
+        return table.drop(BUCKET) if "keys" in entry.settings else table
 
+    # -- whole tables and logs
     def overwrite(self, name: str, df: DataFrame, *, skip_if_empty: bool = False) -> bool:
-        """Replace a snapshot table; optionally keep the old one when ``df`` is empty."""
-        return full_refresh(df, self.path(name), skip_if_empty=skip_if_empty)
+        """Replace a table, also by rows computed from its old contents.
+
+        With ``skip_if_empty`` an empty input keeps the old table. Returns True when replaced.
+        """
+        if skip_if_empty and df.isEmpty():
+            return False
+        before, _ = self._current(name)
+        self._change(name, before, Entry(df.schema, tuple(self._write(name, df))))
+        return True
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append rows; partitioned tables get new files in their partitions."""
-        if partition_by:
-            append_partitioned(df, self.path(name), list(partition_by))
-        else:
-            df.write.mode("append").parquet(self.path(name))
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+        """Append rows, which may bring new columns; old files stay as they are."""
+        before, old = self._current(name)
+        files = self._write(name, df, partition_by, rows_per_file)
+        schema = df.schema if old is None else _widened(old.schema, df.schema)
+        self._change(name, before, Entry(schema, (*(old.files if old else ()), *files), tuple(partition_by)))
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace only the partitions present in ``df``."""
+        before, old = self._current(name)
+        files = self._write(name, df, partition_by)
+
+        def place(file: str) -> str:
+            return file.split("/", 1)[1].rpartition("/")[0]
+
+        replaced = {place(file) for file in files}
+        kept = [file for file in (old.files if old else ()) if place(file) not in replaced]
+        self._change(name, before, Entry(df.schema, (*kept, *files), tuple(partition_by)))
+
+    # -- rows inserted once per key
     def insert_new(self, name: str, df: DataFrame, keys: Sequence[str],
                    order: Sequence[str] | None = None) -> None:
-        """Primary-key insert: append the first row of each key not yet stored.
-
-        The whole batch is one write job, committed as a whole.
-        """
+        """Primary-key insert: append the first row of each key not yet stored."""
         stored = self.read(name)
-        rows = (first_per_key(df, keys, order) if stored is None
-                else insert_new(stored, df, keys, order))
-        rows.write.mode("append").parquet(self.path(name))
+        self.append(name, first_per_key(df, keys, order) if stored is None else insert_new(stored, df, keys, order))
 
     def insert_new_events(self, name: str, df: DataFrame, key: str = "create_at_nano",
                           partition_key: str | None = None,
@@ -135,9 +230,7 @@ class Warehouse:
         months = max(1, (phi - plo) // (31 * 86_400_000_000_000) + 1)
         buckets = max(1, -(-count // (months * ROWS_PER_FILE)))
         spread = F.pmod(F.xxhash64(nanos), F.lit(buckets))
-        (rows.repartition(F.col(pcol), spread).withColumn(REVISION, self._current_revision(name, pcol))
-         .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
-         .partitionBy(pcol, REVISION).parquet(self.path(name)))
+        self.append(name, rows.select(*batch.columns).repartition(F.col(pcol), spread), [pcol], ROWS_PER_FILE)
         return hi
 
     def cursor(self, name: str) -> int:
@@ -150,55 +243,82 @@ class Warehouse:
         if value is not None:
             self.append("load_cursors", self.spark.createDataFrame([(name, value)], "table_name string, cursor_nano long"))
 
+    # -- rewriting parts of a table
     def rewrite_partitions(self, name: str, partition_col: str, values: Sequence,
                            transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Recompute only the given partitions of an event table, all of them at once.
+        """Recompute only the given partitions of a table, all of them at once.
 
         ``transform`` maps the stored rows of those partitions to their new
-        rows (keeping ``partition_col``). These are written beside the old
-        files as a new revision; then one switch of the small revisions table
-        makes it current for every given partition. Readers see the old rows
-        until then, also after a crash.
+        rows (keeping ``partition_col``). The files of all others stay.
         """
-        values = list(values)
-        stored = self.read(name)
-        if stored is None or not values:
+        before, entry = self._current(name)
+        if entry is None or not values:
             return
-        revision = f"r-{uuid.uuid4().hex}"
-        rows = transform(stored.where(F.col(partition_col).isin(values)))
-        (rows.withColumn(REVISION, F.lit(revision)).hint("rebalance", partition_col)
-         .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
-         .partitionBy(partition_col, REVISION).parquet(self.path(name)))
-        current = self._revisions(name) | dict.fromkeys(values, revision)
-        self.switch(f"{name}_revisions", self.spark.createDataFrame(
-            list(current.items()), f"{partition_col} date, {REVISION} string"))
-
-    def _revisions(self, name: str) -> dict:
-        """Current revision of each rewritten partition; there is one row per month."""
-        saved = self.read(f"{name}_revisions")
-        return {} if saved is None else dict(map(tuple, saved.collect()))
-
-    def _current_revision(self, name: str, partition_col: str) -> Column:
-        """The revision that holds a partition's rows, as an expression over the partition value."""
-        revisions = self._revisions(name)
-        if not revisions:
-            return F.lit(FIRST_REVISION)
-        pairs = F.create_map(*(F.lit(x) for pair in revisions.items() for x in pair))
-        return F.coalesce(pairs[F.col(partition_col)], F.lit(FIRST_REVISION))
-
-    def append_evolving(self, name: str, df: DataFrame) -> DataFrame:
-        """Append a batch that may carry columns the stored table lacks.
-
-        Old files are never rewritten; the table is read back with merged
-        schemas, so old rows show NULL in the added columns.
+        folders = {_folder_of(partition_col, value) for value in values}
+        touched = [f for f in entry.files if folders & set(f.split("/"))]
+        rows = transform(self._frame(name, entry, touched)).select(*entry.schema.names)
+        files = self._write(name, rows.hint("rebalance", partition_col), entry.partition_by, ROWS_PER_FILE)
+        kept = set(entry.files) - set(touched)
+        self._change(name, before, Entry(entry.schema, (*sorted(kept), *files), entry.partition_by, entry.settings))
+
+    def create_keyed(self, name: str, df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> None:
+        """Write a table split into buckets by the hash of ``keys``, for :meth:`merge`.
+
+        The number of buckets follows the rows unless given; it stays as it is from then on.
         """
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name, merge_schema=True)
+        keys = list(keys)
+        if buckets is None:
+            buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-df.count() // ROWS_PER_BUCKET)))
+        before, _ = self._current(name)
+        rows = df.withColumn(BUCKET, self._bucket(keys, buckets))
+        files = self._write(name, rows.hint("rebalance", BUCKET), [BUCKET], ROWS_PER_FILE)
+        self._change(name, before, Entry(rows.schema, tuple(files), (BUCKET,), {"keys": keys, "buckets": buckets}))
+
+    @staticmethod
+    def _bucket(keys: Sequence[str], buckets: int):
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+    def merge(self, name: str, touched: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> int:
+        """Change the rows of some keys of a keyed table; returns how many buckets were rewritten.
+
+        ``touched`` holds the key columns of every row that may be added, changed or removed.
+        ``transform`` maps the stored rows of their buckets, which include other keys, to the
+        new rows of these buckets. The files of all other buckets are neither read nor written.
+        """
+        _, entry = self._current(name)
+        keys, buckets = entry.settings["keys"], entry.settings["buckets"]
+        numbers = [r[0] for r in touched.select(self._bucket(keys, buckets).alias("b")).distinct().collect()]
+        self.rewrite_partitions(name, BUCKET, numbers, lambda stored: transform(stored.drop(BUCKET)).withColumn(
+            BUCKET, self._bucket(keys, buckets)))
+        return len(numbers)
 
-    def switch(self, name: str, df: DataFrame) -> str:
-        """Write a new version of a table computed from its old contents, then switch."""
-        return write_and_switch(df, self.path(name))
+    def move_rows(self, name: str, key: Column, doomed: DataFrame, archive: str) -> None:
+        """Move the rows whose ``key`` is in the one column of ``doomed`` to the table ``archive``.
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace only the partitions present in ``df``."""
-        replace_partitions(df, self.path(name), list(partition_by))
+        Only files that hold such a row are rewritten; rows with a NULL key stay.
+        """
+        before, entry = self._current(name)
+        doomed = doomed.toDF("_key").distinct()
+        stored = self._frame(name, entry, entry.files, F.col("_metadata.file_path").alias("_file"))
+        hit = stored.select("_file", key.alias("_key")).join(doomed, "_key", "left_semi").select("_file").distinct()
+        touched = {f"{LOAD}=" + row[0].rpartition(f"/{LOAD}=")[2] for row in hit.collect()}
+        if not touched:
+            return
+        kept = [file for file in entry.files if file not in touched]
+        rows = self._frame(name, entry, sorted(touched)).withColumn("_key", key)
+        with self._together():
+            self.append(archive, rows.join(doomed, "_key", "left_semi").select(*entry.schema.names))
+            left = rows.join(doomed, "_key", "left_anti").select(*entry.schema.names)
+            files = self._write(name, left, entry.partition_by)
+            self._change(name, before, Entry(entry.schema, (*kept, *files), entry.partition_by, entry.settings))
+
+    # -- what was added
+    def mark(self, name: str) -> frozenset[str]:
+        """The table's files now, to ask :meth:`added_since` later."""
+        _, entry = self._current(name)
+        return frozenset(entry.files if entry else ())
+
+    def added_since(self, name: str, mark: frozenset[str]) -> DataFrame | None:
+        """Rows in files that came after ``mark``: those appended or inserted since then."""
+        _, entry = self._current(name)
+        return None if entry is None else self._frame(name, entry, [f for f in entry.files if f not in mark])

@@ -124,16 +124,17 @@ def test_replace_partitions_is_idempotent(spark):
 
 def test_switch_keeps_readers_on_a_whole_version(spark):
     wh = Warehouse(spark, work_dir(spark, "test-switch"))
-    wh.switch("t", spark.range(3))
+    wh.overwrite("t", spark.range(3))
     first = wh.read("t")
-    wh.switch("t", spark.range(5))
+    wh.overwrite("t", spark.range(5))
     assert first.count() == 3 and wh.read("t").count() == 5
 
 
 def test_evolving_append_reads_old_rows_with_nulls(spark):
     wh = Warehouse(spark, work_dir(spark, "test-evolve"))
     wh.append("t", spark.createDataFrame([(1, "a")], "k long, v string"))
-    table = wh.append_evolving("t", spark.createDataFrame([(2, "b", "new")], "k long, v string, extra string"))
+    wh.append("t", spark.createDataFrame([(2, "b", "new")], "k long, v string, extra string"))
+    table = wh.read("t")
     assert sorted(tuple(r) for r in table.select("k", "v", "extra").collect()) == [(1, "a", None), (2, "b", "new")]
 
 
@@ -170,7 +171,7 @@ def test_interrupted_rewrite_leaves_the_old_rows(spark, monkeypatch):
         raise RuntimeError("stopped before the switch")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(wh, "switch", stop)
+        patch.setattr(wh.releases, "publish", stop)
         wh.rewrite_partitions("t", "m", [dt.date(2024, 11, 1), dt.date(2024, 12, 1)],
                               lambda part: part.withColumn("v", F.lit("new")))
     assert _rows(wh) == [(1, "a"), (2, "b"), (3, "c")]
