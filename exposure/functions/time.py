@@ -53,6 +53,19 @@ def epoch_any_to_time(value: Column, default: Column | None = None) -> Column:
     return F.coalesce(F.when(value > 10_000_000_000, as_ms).otherwise(as_s), fallback)
 
 
+def epoch_text_to_time(text: Column) -> Column:
+    """Epoch as text to a timestamp, with the unit told by the number of digits.
+
+    10 digits are seconds, 13 milliseconds, 16 microseconds and 19 nanoseconds, which are
+    cut to microseconds; any other text gives NULL.
+    """
+    number = F.when(text.rlike("^[0-9]+$") & (F.length(text) <= 19), text).cast("decimal(19,0)")
+    digits = F.length(text)
+    micros = (F.when(digits == 10, number * 1_000_000).when(digits == 13, number * 1000)
+              .when(digits == 16, number).when(digits == 19, F.floor(number / 1000)))
+    return F.timestamp_micros(micros.cast("long"))
+
+
 def days_between(earlier: Column, later: Column) -> Column:
     """Whole days from one timestamp to another, rounded down."""
     micros = F.unix_micros(later) - F.unix_micros(earlier)

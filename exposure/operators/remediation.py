@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure.functions import first_element, host_key, ms_to_ts
-from exposure.functions.time import nanos_to_ts, ts_literal
+from exposure.functions.text import advisory_link
+from exposure.functions.time import epoch_text_to_time, nanos_to_ts, ts_literal
 from exposure.operators.normalize import VULNERABILITY_TYPES, distinct_events
 from exposure.operators.reconcile import explode_cves
 from exposure.operators.reports import latest_epss
+from exposure.operators.stats import exact_median
+from exposure.session import materialize
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 #: Length of the stretches in which the events of one endpoint and CVE are put in order.
 STRETCH_NANOS = 7 * 86_400_000_000_000
 
 
-def _detections_and_mitigations(events: DataFrame) -> DataFrame:
+def exposure_history(events: DataFrame) -> DataFrame:
     """(endpoint_id, cve, nano, detected), one row per event that has an endpoint and a CVE."""
     rows = events.where(F.col("incidentEventType").isin(list(VULNERABILITY_TYPES))).select(
         F.col("endpoint.endpointId").alias("endpoint_id"),
@@ -33,8 +37,8 @@ def _detections_and_mitigations(events: DataFrame) -> DataFrame:
     return distinct_events(rows.where("endpoint_id is not null and cve is not null"), "nano")
 
 
-def exposure_periods(events: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The periods during which each endpoint was exposed to each CVE.
+def exposure_periods(history: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The periods during which each endpoint was exposed to each CVE, from its :func:`exposure_history`.
 
     A detection opens a period unless one is open, a mitigation closes the open one;
     the order of arrival does not matter. ``hours_open`` runs until ``as_of`` while open.
@@ -45,7 +49,7 @@ def exposure_periods(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     key = ["endpoint_id", "cve"]
     stretch = [*key, "stretch"]
-    rows = _detections_and_mitigations(events).withColumn(
+    rows = history.withColumn(
         "stretch", F.floor(F.col("nano") / F.lit(STRETCH_NANOS)))
     in_stretch = Window.partitionBy(*stretch).orderBy("nano")
     starts = F.col("detected") & ~F.lag("detected", 1, False).over(in_stretch)
@@ -123,6 +127,27 @@ def patch_impact_ranking(open_vulns: DataFrame, epss: DataFrame) -> DataFrame:
             .orderBy(F.desc("exposures"), F.asc("patch_id")))
 
 
+def exploit_probability_alerts(scores: DataFrame, open_vulns: DataFrame, advisories: str) -> DataFrame:
+    """Open CVEs whose exploit probability rose between the last two dates that list them.
+
+    With the endpoints exposed to each and the link to its advisory below ``advisories``.
+    """
+    newest_first = Window.partitionBy("cve").orderBy(F.desc("score_date"))
+    dated = (scores.select("cve", "score_date", "epss").distinct().withColumn("_n", F.row_number().over(newest_first))
+             .where("_n <= 2").groupBy("cve").agg(
+                 F.max_by("epss", "score_date").alias("epss"), F.max("score_date").alias("score_date"),
+                 F.max(F.when(F.col("_n") == 2, F.col("epss"))).alias("previous_epss")))
+    rows = open_vulns.select(
+        F.col("vulnerability.vulnerabilityExternalReference.externalReferenceExternalId").alias("cve"),
+        F.col("endpoint.endpointId").alias("endpoint_id"), F.col("vulnerability.vulnerabilityId").alias("vulnerability_id"))
+    per_endpoint = rows.groupBy("cve", "endpoint_id").agg(F.min("vulnerability_id").alias("vulnerability_id"))
+    exposed = per_endpoint.groupBy("cve").agg(F.count("endpoint_id").alias("endpoints"),
+                                              F.min("vulnerability_id").alias("vulnerability_id")).where("endpoints > 0")
+    return dated.where("epss > previous_epss").join(exposed, "cve").select(
+        "cve", "score_date", "epss", "previous_epss", "endpoints",
+        advisory_link(advisories, F.col("vulnerability_id"), F.col("cve")).alias("advisory_link"))
+
+
 def remediation_conflicts(scanner_assets: DataFrame, findings: DataFrame, endpoints: DataFrame,
                           events: DataFrame) -> DataFrame:
     """Vulnerabilities of a host that one tool reports as fixed and the other as open.
@@ -142,7 +167,7 @@ def remediation_conflicts(scanner_assets: DataFrame, findings: DataFrame, endpoi
                                                F.max("state.last_found").alias("scanner_last_found")))
 
     names = endpoints.select(F.col("endpointId").alias("endpoint_id"), host_key(F.col("endpointName")).alias("hostname"))
-    agent = (_detections_and_mitigations(events).groupBy("endpoint_id", "cve")
+    agent = (exposure_history(events).groupBy("endpoint_id", "cve")
              .agg(F.max(F.struct("nano", "detected")).alias("state"))
              .join(names.where("hostname != 'UNKNOWN'"), "endpoint_id")
              .groupBy("hostname", "cve").agg(F.max("state.detected").alias("_agent"),
@@ -156,11 +181,8 @@ def remediation_conflicts(scanner_assets: DataFrame, findings: DataFrame, endpoi
         "scanner_last_found", "agent_last_event")
 
 
-def unverified_patches(task_events: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Patches that a task reported as installed but that their endpoint still lists as pending.
-
-    Only the newest version of a task run counts.
-    """
+def installations(task_events: DataFrame) -> DataFrame:
+    """Task runs that installed a patch, judged by the newest version of each run."""
     runs = task_events.groupBy("analyticsEventCreatedAtNano").agg(F.max(F.struct(
         F.col("analyticsEventUpdatedAtNano"),
         F.col("endpoint.endpointHash").alias("endpoint_hash"),
@@ -168,7 +190,38 @@ def unverified_patches(task_events: DataFrame, buckets: DataFrame) -> DataFrame:
         F.col("task.taskStatus.taskStatusName").alias("status"),
         F.col("analyticsEventUpdatedAt").alias("updated_at"),
         F.col("patchPackages.actionStatus.actionStatusName").alias("action"))).alias("run")).select("run.*")
-    installed = runs.where("status = 'Succeeded' and patch_name is not null").groupBy("endpoint_hash", "patch_name").agg(
+    return runs.where("status = 'Succeeded' and patch_name is not null")
+
+
+def patch_rollout_lag(buckets: DataFrame, task_events: DataFrame) -> DataFrame:
+    """Per patch, how long its installations came after its release.
+
+    The release time is the earliest that any endpoint's answer states. Patches without a
+    release time or an installation are left out.
+    """
+    nodes = buckets.select(F.explode("serverResponseObject").alias("node")).select(
+        F.col("node.aggregationId").alias("patch_name"),
+        F.explode(F.filter("node.aggregationAggregations", lambda n: n["aggregationName"].contains("patchReleaseDates"))
+                  ["aggregationId"]).alias("released"))
+    released = nodes.groupBy("patch_name").agg(F.min(epoch_text_to_time(F.col("released"))).alias("released_at"))
+    runs = installations(task_events).join(released.where("released_at is not null"), "patch_name").select(
+        "patch_name", "released_at", "endpoint_hash", ms_to_ts(F.col("updated_at")).alias("installed_at"))
+    runs = materialize(runs.withColumn("lag", F.unix_micros("installed_at") - F.unix_micros("released_at")), "patch-lags")
+    endpoints = runs.select("patch_name", "endpoint_hash").where("endpoint_hash is not null").distinct().groupBy("patch_name").agg(
+        F.count("*").alias("endpoints"))
+    totals = runs.groupBy("patch_name", "released_at").agg(
+        F.count("*").alias("installs"), F.min("installed_at").alias("first_installed_at"))
+    return (totals.join(endpoints, "patch_name", "left").join(exact_median(runs, ["patch_name"], "lag"), "patch_name").select(
+        "patch_name", "released_at", "installs", F.coalesce("endpoints", F.lit(0)).cast("long").alias("endpoints"),
+        "first_installed_at", (F.col("median") / F.lit(float(MICROS_PER_DAY))).alias("median_days")))
+
+
+def unverified_patches(task_events: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Patches that a task reported as installed but that their endpoint still lists as pending.
+
+    Only the newest version of a task run counts.
+    """
+    installed = installations(task_events).groupBy("endpoint_hash", "patch_name").agg(
         F.count("*").alias("runs"), ms_to_ts(F.max("updated_at")).alias("last_success_at"),
         F.max(F.coalesce(F.col("action") == "PendingReboot", F.lit(False))).alias("reboot_pending"))
     pending = buckets.select(

@@ -19,6 +19,7 @@ from exposure.operators import reports as rp
 from exposure.operators.incremental import DEFAULT_CURSOR_NANO, cursor_rows
 from exposure.operators.merge import tag_rejects
 from exposure.plans.inputs import DEFAULT_AS_OF, UTC, Inputs
+from exposure.sources.files import read_epss_feed
 
 # ----------------------------------------------------------------------------- inventory
 
@@ -394,6 +395,12 @@ def load_epss_day(wh, feed: DataFrame, day: dt.date) -> None:
     wh.replace_partitions("epss", rows, ["score_date"])
 
 
+def load_epss_feed(wh, path: str) -> None:
+    """Load the feed files below ``path`` into the score table, replacing the dates they cover."""
+    rows = read_epss_feed(wh.spark, path).dropDuplicates(["score_date", "cve"])
+    wh.replace_partitions("epss", rows, ["score_date"])
+
+
 def epss_daily_load(spark: SparkSession, tables_dir: str, *,
                     days: Sequence[dt.date] = EPSS_LOAD_DAYS) -> DataFrame:
     """Load the exploit-probability feed day by day, idempotently, and return the stored table."""

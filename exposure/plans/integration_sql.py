@@ -111,3 +111,8 @@ MITIGATION_EVOLUTION_SQL = " UNION ALL ".join(
         ("2024-12-01 00:00:00", "2024-11-01 00:00:00"),
         ("2025-01-01 00:00:00", "2024-12-02 00:00:00"),
     )) + " ORDER BY snapshot_date, group_name"
+
+UNIFIED_FACT_COPIES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY hostname, cve_id, severity, source_detection, status, group_name) AS copy
+FROM ({UNIFIED_FACT_SQL})
+"""

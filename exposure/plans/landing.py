@@ -6,19 +6,47 @@ them. Each becomes the raw table of the same name, row for row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure.schemas import raw_schema
 from exposure.session import prepare
 from exposure.sinks.warehouse import Warehouse
-from exposure.sources.pages import announced_rows, scan_agent_pages, scan_scanner_pages
+from exposure.sources.pages import announced_rows, scan_agent_pages, scan_page_texts, scan_scanner_pages
 
+#: Tables whose pages each hold all rows of one group, endpoint or product.
+INVENTORY_ENTITIES = ("agent_groups", "software_versions", "patch_buckets", "app_scores")
 AGENT_ENTITIES = ("agent_endpoints", "open_vulns", "agent_events", "task_events")
 #: Scanner tables and the field that holds their rows in an answer.
 SCANNER_ENTITIES = {"scanner_assets": "assets", "scanner_findings": "vulnerabilities"}
 
 
+def load_damaged_pages(spark: SparkSession, pages_dir: str, warehouse: str,
+                       entities: Sequence[str] = INVENTORY_ENTITIES) -> DataFrame:
+    """Write one raw table per entity from its readable pages, and keep the others.
+
+    Pages that are not whole JSON go to the table ``page_rejects`` (entity, file name and
+    text as found), and nothing is loaded from them. All tables become current together.
+    One row per entity: its pages, the damaged ones and the rows stored.
+    """
+    wh = Warehouse(prepare(spark), warehouse)
+    pages = {entity: scan_page_texts(spark, f"{pages_dir}/{entity}", entity) for entity in entities}
+    with wh.release():
+        for entity, found in pages.items():
+            wh.overwrite(entity, found.where("not damaged").select(F.explode("rows").alias("row")).select("row.*"))
+        wh.overwrite("page_rejects", reduce(DataFrame.unionByName, [
+            found.where("damaged").select(F.lit(entity).alias("entity"), "file_name", "page") for entity, found in pages.items()]))
+    rejects = wh.read("page_rejects").groupBy("entity").agg(F.count("*").alias("damaged"))
+    counts = [found.agg(F.lit(entity).alias("entity"), F.count("*").alias("pages")).join(
+        wh.read(entity).agg(F.lit(entity).alias("entity"), F.count("*").alias("loaded")), "entity")
+        for entity, found in pages.items()]
+    return reduce(DataFrame.unionByName, counts).join(rejects, "entity", "left").select(
+        "entity", "pages", F.coalesce("damaged", F.lit(0)).cast("long").alias("damaged"), "loaded")
+
+
 def load_landed_pages(spark: SparkSession, pages_dir: str, warehouse: str) -> DataFrame:
     """Write one raw table per entity from its landed pages and compare the row counts.
 

@@ -94,3 +94,42 @@ SELECT hostname, cve, if(s.open, 'OPEN', 'FIXED') AS scanner_state, if(a.open, '
        scanner_last_found, agent_last_event
 FROM s JOIN a USING (hostname, cve) WHERE s.open != a.open AND hostname != 'UNKNOWN'
 """
+
+PATCH_ROLLOUT_LAG_SQL = """
+WITH n AS (
+  SELECT node.aggregationId AS patch_name, unnest(node.aggregationAggregations) AS child
+  FROM (SELECT unnest(serverResponseObject) AS node FROM patch_buckets)
+), t AS (
+  SELECT patch_name, child.aggregationId AS text FROM n
+  WHERE contains(child.aggregationName, 'patchReleaseDates') AND regexp_full_match(child.aggregationId, '[0-9]+')
+), r AS (
+  SELECT patch_name, min(CASE length(text) WHEN 10 THEN text::HUGEINT * 1000000 WHEN 13 THEN text::HUGEINT * 1000
+                         WHEN 16 THEN text::HUGEINT WHEN 19 THEN text::HUGEINT // 1000 END) AS released
+  FROM t GROUP BY 1 HAVING released IS NOT NULL
+), v AS (
+  SELECT DISTINCT analyticsEventCreatedAtNano AS run, analyticsEventUpdatedAtNano AS version, endpoint.endpointHash AS hash,
+         task.patch.patchName AS patch_name, task.taskStatus.taskStatusName AS status, analyticsEventUpdatedAt * 1000 AS installed
+  FROM task_events QUALIFY version = max(version) OVER (PARTITION BY run)
+)
+SELECT patch_name, make_timestamp(released::BIGINT) AS released_at, count(*) AS installs, count(DISTINCT hash) AS endpoints,
+       make_timestamp(min(installed)) AS first_installed_at, median((installed - released)::DOUBLE) / 8.64e10 AS median_days
+FROM v JOIN r USING (patch_name) WHERE status = 'Succeeded' GROUP BY patch_name, released
+"""
+
+OUTDATED_SOFTWARE_SQL = """
+WITH r AS (
+  SELECT endpoint.endpointId AS endpoint_id, publisherProductHash AS product_hash,
+         replace(version.versionName, ',', '.') AS version
+  FROM software_versions
+), k AS (
+  SELECT *, list_transform(string_split(regexp_replace(version, '([.]0+)+$', ''), '.'), lambda g: g::HUGEINT) AS place
+  FROM r WHERE endpoint_id IS NOT NULL AND regexp_full_match(version, '[0-9]+([.][0-9]+)*')
+), n AS (
+  SELECT product_hash, min(version) AS newest_version, count(DISTINCT endpoint_id) AS newest_on, any_value(place) AS newest
+  FROM (SELECT * FROM k QUALIFY place = max(place) OVER (PARTITION BY product_hash)) GROUP BY 1
+), b AS (
+  SELECT endpoint_id, product_hash, min(version) AS installed_version, any_value(place) AS place
+  FROM (SELECT * FROM k QUALIFY place = max(place) OVER (PARTITION BY product_hash, endpoint_id)) GROUP BY 1, 2
+)
+SELECT endpoint_id, product_hash, installed_version, newest_version, newest_on FROM b JOIN n USING (product_hash) WHERE place < newest
+"""

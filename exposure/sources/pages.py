@@ -56,6 +56,18 @@ def scan_agent_pages(spark: SparkSession, path: str, entity: str) -> DataFrame:
     ).select("_source_file", "_position", "_element.*")
 
 
+def scan_page_texts(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """One row per landed page of the agent, readable or not: ``file_name``, the text as found
+    (``page``), whether it is ``damaged``, and its ``rows`` (NULL if so). Pages are one line each."""
+    schema = f"serverResponseObject ARRAY<{_element_type(entity)}>, _corrupt STRING"
+    pages = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("page"),
+        F.from_json("value", schema, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_read"))
+    damaged = F.col("_read._corrupt").isNotNull() | F.col("_read.serverResponseObject").isNull()
+    return pages.select("file_name", "page", damaged.alias("damaged"),
+                        F.when(~damaged, F.col("_read.serverResponseObject")).alias("rows"))
+
+
 def announced_rows(spark: SparkSession, path: str) -> int | None:
     """The row count that the agent's pages at ``path`` state."""
     return spark.read.schema("serverResponseCount BIGINT").json(path).agg(F.max("serverResponseCount")).first()[0]

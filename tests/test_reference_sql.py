@@ -11,6 +11,7 @@ from exposure.plans import (
     integration,
     integration_sql,
     mitigation,
+    reconciliation,
     remediation,
     remediation_sql,
     scanner,
@@ -82,6 +83,8 @@ CASES = [
     (remediation.open_exposure_trend, remediation_sql.OPEN_EXPOSURE_TREND_SQL, False),
     (remediation.patch_impact_ranking, remediation_sql.PATCH_IMPACT_RANKING_SQL, True),
     (remediation.remediation_conflicts, remediation_sql.REMEDIATION_CONFLICTS_SQL, False),
+    (remediation.patch_rollout_lag, remediation_sql.PATCH_ROLLOUT_LAG_SQL, False),
+    (remediation.outdated_software, remediation_sql.OUTDATED_SOFTWARE_SQL, False),
     (remediation.unverified_patches, remediation_sql.UNVERIFIED_PATCHES_SQL, False),
 ]
 
@@ -98,6 +101,14 @@ def test_matches_reference_sql(spark, cons, folder, query, sql, ordered):
     assert_same_rows(query(spark, path), con, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fact_ids_are_unique_and_copies_numbered(spark, cons, folder):
+    path, con = cons[folder]
+    df = reconciliation.unified_fact_ids(spark, path).persist()
+    assert_same_rows(df.drop("fact_id"), con, integration_sql.UNIFIED_FACT_COPIES_SQL)
+    assert df.select("fact_id").distinct().count() == df.count() and df.where("fact_id is null").isEmpty()
+
+
 def test_groups_report_matches_without_surrogate(spark, cons):
     path, con = cons["odd"]
     df = agent.groups_report(spark, path)

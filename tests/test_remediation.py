@@ -20,7 +20,7 @@ def _events(spark, *history):
 
 
 def _periods(spark, *history):
-    rows = rm.exposure_periods(_events(spark, *history), AS_OF).orderBy("period").collect()
+    rows = rm.exposure_periods(rm.exposure_history(_events(spark, *history)), AS_OF).orderBy("period").collect()
     return [(r.period, r.opened_at.timetuple().tm_yday - 1, r.closed_at and r.closed_at.timetuple().tm_yday - 1,
              r.detections, r.hours_open) for r in rows]
 
@@ -36,6 +36,6 @@ def test_mitigations_alone_open_nothing(spark):
 
 
 def test_backlog_counts_what_was_open_before_the_first_day(spark):
-    periods = rm.exposure_periods(_events(spark, (0, "D"), (5, "M"), (5.5, "D"), (6, "M"), (6.5, "D"), (6.7, "M")), AS_OF)
+    periods = rm.exposure_periods(rm.exposure_history(_events(spark, (0, "D"), (5, "M"), (5.5, "D"), (6, "M"), (6.5, "D"), (6.7, "M"))), AS_OF)
     days = rm.open_exposure_trend(periods, dt.date(2024, 1, 5), dt.date(2024, 1, 8)).orderBy("day").collect()
     assert [tuple(d)[1:] for d in days] == [(0, 0, 0, 1), (1, 1, 1, 1), (1, 1, 2, 0), (0, 0, 0, 0)]
