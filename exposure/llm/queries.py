@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure.llm.decontaminate import find_contamination
+from exposure.llm.divergence import audit_sources
 from exposure.llm.language import identify, train
 from exposure.llm.lines import drop_boilerplate
 from exposure.llm.near_duplicates import near_duplicates
@@ -15,6 +16,8 @@ from exposure.llm.repeats import remove_repeats
 from exposure.llm.scoring import score_texts
 from exposure.llm.secrets import BASE_RULES, find_secrets
 from exposure.llm.url_filter import filter_urls
+from exposure.llm.warc import read_records, write_archives
+from exposure.session import work_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +105,16 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block each crawled page by its URL."""
     found = filter_urls(table(spark, tables_dir, "pages"))
     return found.withColumnRenamed("id", "page_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawled page as it stands in web archives written from the table."""
+    index = write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "archives"))
+    return read_records(index, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from the other sources of its language."""
+    return audit_sources(table(spark, tables_dir, "documents"))
