@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from exposure.functions.arrays import first_element, last_containing
 from exposure.functions.hosts import business_group, host_key, link_key
-from exposure.functions.scores import cvss_band, round_half_up, scanner_severity_name
+from exposure.functions.scores import cvss_band, scanner_severity_name
 from exposure.functions.text import advisory_link, person_name, scrub
 from exposure.functions.time import (
     days_between,
@@ -29,7 +29,6 @@ __all__ = [
     "link_key",
     "ms_to_ts",
     "nanos_to_ts",
-    "round_half_up",
     "scanner_severity_name",
     "scrub",
     "to_nanos",

@@ -26,8 +26,3 @@ def scanner_severity_name(severity_id: Column) -> Column:
         expr = (F.when(severity_id == sid, name) if expr is None
                 else expr.when(severity_id == sid, name))
     return expr
-
-
-def round_half_up(value: Column, places: int) -> Column:
-    """Round half up to ``places`` decimals, as a double (Spark's ``round`` is HALF_UP)."""
-    return F.round(value, places)

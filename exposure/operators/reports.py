@@ -592,12 +592,10 @@ INCIDENT_EXPORT_KEY = ["assetid", "asset", "cve", "eventType", "publisher", "app
                        "eventupdatedat"]
 
 
-def dedupe_incidents(export: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
-    """The first row of each incident of the incident export (its eight-column key).
-
-    Without an order the rows of a key are taken to be copies.
-    """
-    return first_per_key(export, INCIDENT_EXPORT_KEY, order)
+def dedupe_incidents(export: DataFrame) -> DataFrame:
+    """One row of each incident of the incident export (its eight-column key): the one whose
+    other columns, from left to right, are smallest."""
+    return first_per_key(export, INCIDENT_EXPORT_KEY, [c for c in export.columns if c not in INCIDENT_EXPORT_KEY])
 
 
 def scanner_coverage_by_subnet(assets: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -234,7 +234,6 @@ def pending_reboots(spark: SparkSession, tables_dir: str, *,
     return rp.pending_reboots(i.task_events, i.agent_endpoints, as_of)
 
 
-# Purge parameters: tasks created after this date that are waiting or of this automation.
 # ----------------------------------------------------------------------------- event feed
 
 

@@ -32,7 +32,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure.functions.time import to_nanos, ts_literal
+from exposure.functions.time import to_millis, to_nanos, ts_literal
 from exposure.operators import normalize as nz
 from exposure.operators import reports as rp
 from exposure.operators.incremental import DEFAULT_CURSOR_NANO, high_water_mark, refresh_waiting_tasks
@@ -172,8 +172,10 @@ class AgentSync:
         stored = self.wh.read("tasks")
         if stored is None:
             return
-        incoming = nz.normalize_tasks(self.inputs.task_events)
-        lo = ts_literal(self.as_of - dt.timedelta(days=days))
+        start = self.as_of - dt.timedelta(days=days)
+        # On the raw column, so that the scan skips older files.
+        incoming = nz.normalize_tasks(self.inputs.task_events.where(F.col("analyticsEventCreatedAt") >= to_millis(start)))
+        lo = ts_literal(start)
         recent = stored.where(F.col("hcreateat") >= lo)
         self.wh.rewrite_partitions(
             "tasks", TASK_PARTITION, self._task_months(stored, recent),
@@ -252,9 +254,10 @@ class AgentSync:
         ev = self._events_since("asset_events", nz.ASSET_EVENT_TYPES, start, end)
         self.wh.insert_new_events("asset_events", nz.normalize_asset_events(ev))
 
-    def impersonations(self, saved_cursor: int | None = None) -> None:
-        ev = self._events_since("impersonations", nz.IMPERSONATION_TYPES, None, None, saved_cursor)
-        self.wh.insert_new_events("impersonations", nz.normalize_impersonations(ev))
+    def impersonations(self) -> None:
+        """Load attempts after the stored ones and after the saved cursor, whichever is later."""
+        ev = self._events_since("impersonations", nz.IMPERSONATION_TYPES, None, None, self.wh.cursor("impersonations"))
+        self.wh.save_cursor("impersonations", self.wh.insert_new_events("impersonations", nz.normalize_impersonations(ev)))
 
     # -- scanner
     def _upsert(self, name: str, incoming: DataFrame, upsert: Callable[[DataFrame | None], DataFrame]) -> None:

@@ -27,6 +27,8 @@ from exposure.sinks.releases import Entry, Releases
 
 # Rows per event-table file.
 ROWS_PER_FILE = 1_000_000
+# Batches of up to this many events are looked up key by key.
+LOOKUP_KEYS = 1000
 # Folder level that keeps the files of different writes apart.
 LOAD = "load"
 # Partition column of keyed tables, and the rows that a bucket is made for.
@@ -124,13 +126,20 @@ class Warehouse:
                 self._staged[name] = (first, after)
                 self._written.append(self.releases.entry_path(after))
 
-    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> list[str]:
-        """Write rows as new files of a table that nobody sees yet; returns the files."""
+    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0,
+               lookup: str | None = None) -> list[str]:
+        """Write rows as new files of a table that nobody sees yet; returns the files.
+
+        Files carry a Bloom filter of the column ``lookup``.
+        """
         load = f"{LOAD}={uuid.uuid4().hex}"
         folder = f"{self.path(name)}/{load}"
         if self._staged is not None:
             self._written.append(folder)
-        df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(folder)
+        writer = df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by)
+        if lookup is not None:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", True).option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(folder)
         return [f"{load}/{file}" for file in self.releases.data_files(folder)]
 
     # -- reading
@@ -166,10 +175,11 @@ class Warehouse:
         self._change(name, before, Entry(df.schema, tuple(self._write(name, df))))
         return True
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0,
+               lookup: str | None = None) -> None:
         """Append rows, which may bring new columns; old files stay as they are."""
         before, old = self._current(name)
-        files = self._write(name, df, partition_by, rows_per_file)
+        files = self._write(name, df, partition_by, rows_per_file, lookup)
         schema = df.schema if old is None else _widened(old.schema, df.schema)
         self._change(name, before, Entry(schema, (*(old.files if old else ()), *files), tuple(partition_by)))
 
@@ -204,7 +214,9 @@ class Warehouse:
         to the batch's months and keys (partition pruning and row-group
         skipping, so an incremental load reads only the current month's keys,
         however long the history), and each month is written as about one
-        file per ``ROWS_PER_FILE`` rows, spread over as many tasks.
+        file per ``ROWS_PER_FILE`` rows, spread over as many tasks. A batch of a
+        few late events looks its keys up in the files' Bloom filters, and reads
+        only files that may hold one.
         """
         pkey = partition_key or key
         batch = df.withColumn(partition_col, month_of(F.col(pkey))).persist()
@@ -226,11 +238,13 @@ class Warehouse:
             lo_month, hi_month = (month_of(F.lit(v)) for v in (plo, phi))
             window = stored.where(F.col(pcol).between(lo_month, hi_month)
                                   & nanos.between(F.lit(lo), F.lit(hi))).select(key)
+            if count <= LOOKUP_KEYS:
+                window = window.where(nanos.isin([row[0] for row in batch.select(key).distinct().collect()]))
             rows = rows.join(window, key, "left_anti")
         months = max(1, (phi - plo) // (31 * 86_400_000_000_000) + 1)
         buckets = max(1, -(-count // (months * ROWS_PER_FILE)))
         spread = F.pmod(F.xxhash64(nanos), F.lit(buckets))
-        self.append(name, rows.select(*batch.columns).repartition(F.col(pcol), spread), [pcol], ROWS_PER_FILE)
+        self.append(name, rows.select(*batch.columns).repartition(F.col(pcol), spread), [pcol], ROWS_PER_FILE, key)
         return hi
 
     def cursor(self, name: str) -> int:

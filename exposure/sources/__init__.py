@@ -2,7 +2,7 @@
 
 from exposure.sources.files import read_epss_feed, read_incident_csv, read_report_csv
 from exposure.sources.pages import scan_agent_pages, scan_scanner_pages
-from exposure.sources.tables import read_jdbc, read_raw, read_table
+from exposure.sources.tables import read_jdbc, read_raw
 
 __all__ = [
     "read_epss_feed",
@@ -10,7 +10,6 @@ __all__ = [
     "read_jdbc",
     "read_raw",
     "read_report_csv",
-    "read_table",
     "scan_agent_pages",
     "scan_scanner_pages",
 ]

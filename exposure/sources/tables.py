@@ -12,14 +12,6 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_DDL[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a whole stored Parquet table (optionally with an explicit schema)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

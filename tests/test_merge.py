@@ -164,6 +164,23 @@ def test_rewrite_partitions_touches_only_given_months(spark):
     assert _rows(wh) == [(1, "A"), (2, "B"), (4, "d")]
 
 
+def test_a_late_event_is_looked_up_in_bloom_filters(spark):
+    wh = Warehouse(spark, work_dir(spark, "test-bloom"))
+    start = int(dt.datetime(2024, 11, 5, tzinfo=UTC).timestamp()) * 10**9
+    events = spark.range(20_000).select((F.col("id") * 1000 + start).alias("nano"), F.lit("old").alias("v"))
+    wh.insert_new_events("t", events, "nano", partition_col="m")
+    late = spark.createDataFrame([(start + 5000, "replayed"), (start + 5500, "late")], "nano long, v string")
+    wh.insert_new_events("t", late, "nano", partition_col="m")
+    assert wh.read("t").count() == 20_001 and [r.v for r in wh.read("t").where("v != 'old'").collect()] == ["late"]
+    # Keys between stored ones, as in the lookup: their files are skipped, though the range covers them.
+    for missing, rows_read in ((True, 0), (False, 20_000)):
+        keys = [start + 1000 * n + (300 if missing else 0) for n in range(5, 30)]
+        found = wh.read("t").where(F.col("nano").isin(keys))
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        assert scan.metrics().apply("numOutputRows").value() == rows_read
+
+
 def test_interrupted_rewrite_leaves_the_old_rows(spark, monkeypatch):
     wh, _ = _months_of_keys(spark)
 
