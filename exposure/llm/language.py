@@ -111,16 +111,18 @@ def train(labelled: DataFrame, docs_per_language: int = 500, id_col: str = "doc_
     sizes = rows.groupBy("lang").agg(F.count("*").alias("docs"))
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     sample = rows.join(F.broadcast(sizes), "lang").where(place < docs_per_language / F.col("docs"))
-    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("key"))
+    # Scripts without blanks make very long words, which are learned in pieces.
+    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,40})"), F.lit(1))).alias("key"))
              .groupBy("lang", "key").agg(F.count("*").alias("n")))
     padded = F.concat(F.lit(" "), "key", F.lit(" "))
 
     def grams_of(size: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length("key") + 3 - size)
+        last = F.length("key") + 3 - size
+        starts = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.struct(F.lit(size).alias("size"), F.substring(padded, i, F.lit(size)).alias("key")))
 
     grams = [grams_of(size) for size in range(1, MAX_GRAM + 1)]
-    pieces = (words.where(F.length("key").between(2, 40)).select("lang", "n", F.explode(F.concat(*grams)).alias("gram"))
+    pieces = (words.select("lang", "n", F.explode(F.concat(*grams)).alias("gram"))
               .groupBy("lang", "gram.size", "gram.key").agg(F.sum("n").alias("n")))
     counts = words.select("lang", F.lit(0).alias("size"), "key", "n").unionByName(pieces).where("n > 1")
     return LanguageModel.from_counts(counts.toPandas())

@@ -12,19 +12,18 @@ import tempfile
 
 import numpy as np
 
-#: One byte covers probabilities from 10**-LOWEST to 1; zero means absent.
-LOWEST = 8.0
 DISCOUNT = 0.75
 SUCCESSOR_BITS = 40
 
 
-def quantise(probability: np.ndarray) -> np.ndarray:
-    code = np.rint(254 * (1 + np.log10(np.maximum(probability, 10 ** -LOWEST)) / LOWEST)) + 1
-    return np.clip(code, 1, 255).astype(np.uint8)
+def quantise(probability: np.ndarray, decades: float) -> np.ndarray:
+    """One byte for each probability from ``10**-decades`` to 1; zero means absent."""
+    return (np.rint(254 * (1 + np.log10(probability) / decades)) + 1).astype(np.uint8)
 
 
-#: Probability of each code.
-DEQUANTISED = np.concatenate([[0.0], 10 ** (LOWEST * (np.arange(255) / 254 - 1))])
+def dequantised(decades: float) -> np.ndarray:
+    """Probability of each code."""
+    return np.concatenate([[0.0], 10 ** (decades * (np.arange(255) / 254 - 1))])
 
 
 class MonotoneLevel:
@@ -89,8 +88,14 @@ class PairTrie:
         # Successors grow along the whole level once their context's number stands in front.
         self.successors = MonotoneLevel((firsts.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | seconds, self.file)
         self.counts = mapped(counts, self.file)
-        self.backoff = mapped(quantise(DISCOUNT * degrees / np.maximum(followed, 1)), self.file)
-        self.probability = mapped(quantise((pairs - DISCOUNT) / followed[firsts]), self.file)
+        # A word without successors leaves everything to single words.
+        backoff = np.where(followed > 0, DISCOUNT * degrees / np.maximum(followed, 1), 1.0)
+        probability = (pairs - DISCOUNT) / followed[firsts]
+        # The codes reach down to the smallest probability there is.
+        least = min(backoff.min(initial=1.0), probability.min(initial=1.0))
+        self.decades = max(1.0, float(-np.log10(least)))
+        self.backoff = mapped(quantise(backoff, self.decades), self.file)
+        self.probability = mapped(quantise(probability, self.decades), self.file)
 
     def close(self) -> None:
         self.file.close()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure.llm.hashing import word_hashes
-from exposure.llm.ngram_trie import DEQUANTISED, SUCCESSOR_BITS, PairTrie
+from exposure.llm.ngram_trie import SUCCESSOR_BITS, PairTrie, dequantised
 from exposure.llm.parts import count_parts, pack_parts, read_part, shard_bounds
 from exposure.session import materialize
 
@@ -23,7 +23,7 @@ from exposure.session import materialize
 _END = b" \xff "
 _CHUNK = 1 << 20
 ASKED = "shard int, part int, words binary, counts binary, degrees binary, seconds binary, pairs binary"
-ANSWERS = ("part int, shard int, counts binary, backoff binary, codes binary, "
+ANSWERS = ("part int, shard int, decades double, counts binary, backoff binary, codes binary, "
            "tokens long, known long, once long, twice long")
 SCORES = ("id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
@@ -108,10 +108,10 @@ def _answer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         contexts, in_trie = np.repeat(at, degrees[i]), np.repeat(found, degrees[i])
         codes = np.zeros(len(contexts), dtype=np.uint8)
         codes[in_trie] = trie.follow(contexts[in_trie], seconds[i][in_trie])
-        answers.append((part, key[0], count.tobytes(), backoff.tobytes(), codes.tobytes(),
+        answers.append((part, key[0], trie.decades, count.tobytes(), backoff.tobytes(), codes.tobytes(),
                         *((int(total.sum()), len(total), int((total == 1).sum()), int((total == 2).sum())) if not i else (0,) * 4)))
     trie.close()
-    return pd.DataFrame(answers, columns=["part", "shard", "counts", "backoff", "codes", "tokens", "known", "once", "twice"])
+    return pd.DataFrame(answers, columns=["part", "shard", "decades", "counts", "backoff", "codes", "tokens", "known", "once", "twice"])
 
 
 def _score(tokens: int, known: int, once: int, twice: int):
@@ -122,12 +122,14 @@ def _score(tokens: int, known: int, once: int, twice: int):
         ids, _, texts = read_part(rows)
         grams = PartGrams(texts)
         answers = answers.sort_values("shard")
-        counts, backoff, codes = (np.frombuffer(b"".join(answers[name]), dtype=dtype) for name, dtype in (
-            ("counts", np.int64), ("backoff", np.uint8), ("codes", np.uint8)))
+        counts = np.frombuffer(b"".join(answers["counts"]), dtype=np.int64)
+        backoff, codes = (np.concatenate([dequantised(decades)[np.frombuffer(data, dtype=np.uint8)]
+                                          for decades, data in zip(answers["decades"], answers[name], strict=True)])
+                          for name in ("backoff", "codes"))
         single = np.where(counts > 0, (counts - discount) / max(tokens, 1), discount * known / max(tokens, 1)) if tokens \
             else np.ones(len(counts))
-        left = np.where(backoff > 0, DEQUANTISED[backoff], 1.0)
-        pair = DEQUANTISED[codes] + left[grams.pair_first] * single[grams.pair_second]
+        left = np.where(backoff > 0, backoff, 1.0)
+        pair = codes + left[grams.pair_first] * single[grams.pair_second]
         starts = np.concatenate([[0], grams.ends[:-1] + 1])
         seen = counts[grams.token_word]
         base = np.log10((counts + 1) / (tokens + known + 1))
@@ -152,5 +154,5 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None, id_col: str =
     asked = packed.groupBy("part").applyInPandas(_ask(parts), ASKED)
     answers = materialize(asked.groupBy("shard").applyInPandas(_answer, ANSWERS), "ngram-answers")
     totals = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "once", "twice"))).first()
-    return (packed.groupBy("part").cogroup(answers.select("part", "shard", "counts", "backoff", "codes").groupBy("part"))
+    return (packed.groupBy("part").cogroup(answers.select("part", "shard", "decades", "counts", "backoff", "codes").groupBy("part"))
             .applyInPandas(_score(*totals), SCORES))

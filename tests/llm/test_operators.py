@@ -17,6 +17,7 @@ from exposure.llm.language import identify, train
 from exposure.llm.lines import drop_boilerplate
 from exposure.llm.near_duplicates import near_duplicates
 from exposure.llm.neighbours import nearest
+from exposure.llm.ngram_trie import PairTrie, dequantised
 from exposure.llm.packing import END_OF_DOCUMENT, pack, tokenizer
 from exposure.llm.repeats import LENGTH, remove_repeats
 from exposure.llm.scoring import score_texts
@@ -94,6 +95,29 @@ def test_scores_match_counts(docs, texts):
         assert r.score <= 0
 
 
+def test_probabilities_after_a_very_frequent_word_sum_to_one():
+    """Most of its pairs were seen once among 10**11."""
+    words, n = np.arange(1, 50_001, dtype=np.uint64), 50_000
+    pairs = np.ones(n)
+    pairs[0] = 1e11
+    trie = PairTrie(words, np.ones(n, dtype=np.int64), np.zeros(n, dtype=np.int64), words, pairs)
+    at, _ = trie.find(words[:1])
+    codes = trie.follow(np.repeat(at, n), words)
+    values = dequantised(trie.decades)
+    assert (codes > 0).all() and values[codes][1:].max() < 1e-11
+    assert values[codes].sum() + values[trie.backoff[at[0]]] == pytest.approx(1, abs=0.05)
+    trie.close()
+
+
+def test_scripts_without_blanks_are_learned(spark):
+    rnd = random.Random(1)
+    # Made-up runs of letters from two alphabets that overlap.
+    rows = [(i, "".join(rnd.choice("あいうえおかき" if i % 2 else "あいうさしすせ") for _ in range(300)), "x" if i % 2 else "y") for i in range(20)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "かきえおかきえ" * 9), (2, "すせしさすせし" * 9)], "doc_id long, text string")
+    assert [r.lang_pred for r in identify(asked, model).orderBy("doc_id").collect()] == ["x", "y"]
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         encode = tokenizer(file.read())
@@ -165,6 +189,15 @@ def test_boilerplate_lines_go(spark):
     assert got[20].text == "Menu\nonly" and got[21].text is None
 
 
+def test_short_lines_by_chance_stay_and_columns_may_clash(spark):
+    pages = [(i, f"page {i} of many\n{'Yes.' if i % 50 == 0 else 'No.' if i == 3 else 'Maybe ' + str(i)}\nAll rights are reserved" if i % 2
+              else f"page {i} of many\nYes.", "s", 1, 2, 3, 4) for i in range(0, 400, 1) if i % 2 or i % 50 == 0]
+    columns = "doc_id long, text string, source string, _site int, _kept int, lines int, n_lines int"
+    rows = drop_boilerplate(spark.createDataFrame(pages, columns)).collect()
+    assert {r.doc_id: r.text for r in rows} == {p[0]: p[1].removesuffix("\nAll rights are reserved") for p in pages}
+    assert {(r._site, r._kept, r.lines) for r in rows} == {(1, 2, 3)} and rows[0].n_lines in (2, 3)
+
+
 def test_lines_of_one_language_go_from_a_mixed_source(spark):
     notes = {"en": "All rights reserved.", "fr": "Tous droits réservés.", "de": "Alle Rechte vorbehalten."}
     pages = [(i, f"page {i}\n{notes[lang]}" if i % 25 == 0 else f"page {i}", "s")
