@@ -39,12 +39,14 @@ def load_damaged_pages(spark: SparkSession, pages_dir: str, warehouse: str,
             wh.overwrite(entity, found.where("not damaged").select(F.explode("rows").alias("row")).select("row.*"))
         wh.overwrite("page_rejects", reduce(DataFrame.unionByName, [
             found.where("damaged").select(F.lit(entity).alias("entity"), "file_name", "page") for entity, found in pages.items()]))
-    rejects = wh.read("page_rejects").groupBy("entity").agg(F.count("*").alias("damaged"))
-    counts = [found.agg(F.lit(entity).alias("entity"), F.count("*").alias("pages")).join(
-        wh.read(entity).agg(F.lit(entity).alias("entity"), F.count("*").alias("loaded")), "entity")
-        for entity, found in pages.items()]
-    return reduce(DataFrame.unionByName, counts).join(rejects, "entity", "left").select(
-        "entity", "pages", F.coalesce("damaged", F.lit(0)).cast("long").alias("damaged"), "loaded")
+    none = F.lit(0).cast("long")
+    counts = [wh.read("page_rejects").groupBy("entity").agg(none.alias("pages"), F.count("*").alias("damaged"), none.alias("loaded"))]
+    for entity, found in pages.items():
+        name = F.lit(entity).alias("entity")
+        counts.append(found.agg(name, F.count("*").alias("pages"), none.alias("damaged"), none.alias("loaded")))
+        counts.append(wh.read(entity).agg(name, none.alias("pages"), none.alias("damaged"), F.count("*").alias("loaded")))
+    return reduce(DataFrame.unionByName, counts).groupBy("entity").agg(
+        *[F.sum(c).alias(c) for c in ("pages", "damaged", "loaded")])
 
 
 def load_landed_pages(spark: SparkSession, pages_dir: str, warehouse: str) -> DataFrame:

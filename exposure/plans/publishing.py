@@ -60,12 +60,13 @@ def retire_endpoints(wh: Warehouse, removed: DataFrame) -> DataFrame:
         marks = {name: wh.mark(f"{name}_archive") for name in ENDPOINT_KEYS}
         for name, key in ENDPOINT_KEYS.items():
             wh.move_rows(name, F.col(key), hashes if key == "endpointHash" else removed, f"{name}_archive")
+    none = F.lit(0).cast("long")
     report = []
     for name, key in ENDPOINT_KEYS.items():
-        kept = wh.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("kept"))
+        table = F.lit(name).alias("table_name")
+        report.append(wh.read(name).agg(table, none.alias("archived"), F.count("*").alias("kept"), none.alias("endpoints")))
         moved = wh.added_since(f"{name}_archive", marks[name])
-        if moved is None:
-            moved = wh.read(name).limit(0)
-        counts = moved.agg(F.lit(name).alias("table_name"), F.count("*").alias("archived"), F.count_distinct(key).alias("endpoints"))
-        report.append(kept.join(counts, "table_name").select("table_name", "archived", "kept", "endpoints"))
-    return reduce(DataFrame.unionByName, report)
+        if moved is not None:
+            report.append(moved.agg(table, F.count("*").alias("archived"), none.alias("kept"), F.count_distinct(key).alias("endpoints")))
+    return reduce(DataFrame.unionByName, report).groupBy("table_name").agg(
+        *[F.sum(c).alias(c) for c in ("archived", "kept", "endpoints")])
