@@ -97,6 +97,7 @@ def _satisfies(held: Column, query: list[frozenset[str]]) -> Column:
     return F.coalesce(met, F.lit(False))
 
 
+STRETCH = 256
 _SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint>"
 
 
@@ -104,7 +105,8 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Leftmost non-overlapping matches as spans in code points, too short values dropped.
 
     The pieces between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions. Adding a span copies those before it, so spans are
+    gathered in stretches of ``STRETCH`` matches first.
     """
     pieces = F.arrays_zip(
         F.split(text, rule.expression, -1).alias("gap"),
@@ -119,8 +121,20 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans")).cast(
             f"struct<at:bigint,spans:array<{_SPAN}>>")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(f"struct<at:bigint,spans:array<{_SPAN}>>")
-    return F.when(text.rlike(rule.expression), F.aggregate(pieces, start, add, lambda s: s["spans"]))
+    def begin(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().alias("spans")).cast(f"struct<at:bigint,spans:array<{_SPAN}>>")
+
+    def all_spans(found: Column) -> Column:
+        def add_stretch(state: Column, number: Column) -> Column:
+            stretch = F.aggregate(F.slice(found, number * STRETCH + 1, F.lit(STRETCH)), begin(state["at"]), add)
+            return F.transform(F.array(stretch), lambda s: F.struct(
+                s["at"].alias("at"), F.concat(state["spans"], s["spans"]).alias("spans")))[0]
+
+        stretches = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / STRETCH).cast("int"))
+        return F.aggregate(stretches, begin(F.lit(0)), add_stretch, lambda s: s["spans"])
+
+    # As the element of an array the pieces are worked out once for all stretches.
+    return F.when(text.rlike(rule.expression), F.transform(F.array(pieces), all_spans)[0])
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES,

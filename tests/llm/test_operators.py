@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,15 @@ def test_secrets_match_python(spark):
     assert [s[1] for s in got[7]] == ["repository_token"]
 
 
+def test_a_text_with_very_many_secrets(spark):
+    # Made-up passwords.
+    text = " ".join(f"password=abcdef{i:05d}" for i in range(30_000))
+    started = time.monotonic()
+    (row,) = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.start, s.end) for s in row.secrets if s.kind == "assign"] == [(21 * i, 21 * i + 20) for i in range(30_000)]
+    assert time.monotonic() - started < 30
+
+
 def test_trigram_queries():
     assert trigram_query("AKIA[A-Z0-9]+") == [frozenset({"aki", "kia"})]
     assert trigram_query("[0-9a-f]{24,}") == []
