@@ -1,9 +1,9 @@
-"""A compact trie of word pairs in memory-mapped levels.
+"""A compact trie of word sequences in memory-mapped levels.
 
-The first level holds words, the second the words that followed each of them. Sorted
-numbers are Elias-Fano coded: low bits as they are (in whole bytes), high bits as unary
-gaps. Pointers from a word to its successors only grow, so they are coded the same way.
-Smoothed probabilities take one byte each.
+The first level holds words, the second the words that followed each of them, the third
+those that followed each pair. Sorted numbers are Elias-Fano coded: low bits as they are
+(in whole bytes), high bits as unary gaps. Pointers to successors only grow, so they are
+coded the same way. Smoothed probabilities take one byte each.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import tempfile
 import numpy as np
 
 DISCOUNT = 0.75
-SUCCESSOR_BITS = 40
+#: A successor is told from the others of its context by so many bits of its fingerprint.
+SUCCESSOR_BITS = np.uint64(32)
 
 
 def quantise(probability: np.ndarray, decades: float) -> np.ndarray:
@@ -75,27 +76,46 @@ def mapped(values: np.ndarray, file) -> np.ndarray:
     return np.memmap(file, dtype=values.dtype, mode="r", offset=start, shape=values.shape)
 
 
-class PairTrie:
-    """Built from sorted distinct words with their counts, and pairs (index of the first
-    word, fingerprint of the second) sorted by both, with theirs. Counts are positive."""
+class Successors:
+    """A level below another one: the words that followed each entry there.
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, pairs: np.ndarray):
+    Built from the place above, the fingerprint and the count of each successor, sorted
+    by place and fingerprint. Counts are positive.
+    """
+
+    def __init__(self, above: int, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, decades: float, file):
+        self.degrees = np.bincount(contexts, minlength=above)
+        self.followed = np.bincount(contexts, weights=counts, minlength=above)
+        self.pointers = MonotoneLevel(np.concatenate([[0], np.cumsum(self.degrees)]).astype(np.uint64), file)
+        # Successors grow along the whole level once their context's number stands in front.
+        self.words = MonotoneLevel((contexts.astype(np.uint64) << SUCCESSOR_BITS) | words, file)
+        # An entry without successors leaves everything to shorter contexts.
+        backoff = np.where(self.followed > 0, DISCOUNT * self.degrees / np.maximum(self.followed, 1), 1.0)
+        self.backoff = mapped(quantise(backoff, decades), file)
+        self.probability = mapped(quantise((counts - DISCOUNT) / self.followed[contexts], decades), file)
+
+    def follow(self, contexts: np.ndarray, known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words after contexts, and whether they were seen there; ``known`` tells which contexts exist."""
+        at, found = np.zeros(len(contexts), dtype=np.int64), known.copy()
+        contexts = contexts[known]
+        low, high = (self.pointers.get(contexts + step).astype(np.int64) for step in (0, 1))
+        at[known], found[known] = self.words.search((contexts.astype(np.uint64) << SUCCESSOR_BITS) | words[known], low, high)
+        return at, found
+
+
+class NgramTrie:
+    """Built from sorted distinct words with their counts, and for pairs and triples the
+    place of their context in the level above, the last word's fingerprint and the count."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, ...], triples: tuple[np.ndarray, ...]):
         self.file = tempfile.TemporaryFile()
-        degrees = np.bincount(firsts, minlength=len(words))
-        followed = np.bincount(firsts, weights=pairs, minlength=len(words))
         self.words = MonotoneLevel(words, self.file)
-        self.pointers = MonotoneLevel(np.concatenate([[0], np.cumsum(degrees)]).astype(np.uint64), self.file)
-        # Successors grow along the whole level once their context's number stands in front.
-        self.successors = MonotoneLevel((firsts.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | seconds, self.file)
         self.counts = mapped(counts, self.file)
-        # A word without successors leaves everything to single words.
-        backoff = np.where(followed > 0, DISCOUNT * degrees / np.maximum(followed, 1), 1.0)
-        probability = (pairs - DISCOUNT) / followed[firsts]
-        # The codes reach down to the smallest probability there is.
-        least = min(backoff.min(initial=1.0), probability.min(initial=1.0))
-        self.decades = max(1.0, float(-np.log10(least)))
-        self.backoff = mapped(quantise(backoff, self.decades), self.file)
-        self.probability = mapped(quantise(probability, self.decades), self.file)
+        # The codes reach down to the smallest share that the most frequent context can give away.
+        most = np.bincount(pairs[0], weights=pairs[2]).max(initial=1)
+        self.decades = float(np.log10(most / min(DISCOUNT, 1 - DISCOUNT)))
+        self.pairs = Successors(len(words), *pairs, self.decades, self.file)
+        self.triples = Successors(len(pairs[0]), *triples, self.decades, self.file)
 
     def close(self) -> None:
         self.file.close()
@@ -104,12 +124,9 @@ class PairTrie:
         """Places of words, and whether they are known."""
         return self.words.search(words, np.zeros(len(words), np.int64), np.full(len(words), self.words.size))
 
-    def follow(self, contexts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """Codes of the probabilities of words after known words; 0 where never seen."""
-        low = self.pointers.get(contexts).astype(np.int64)
-        high = self.pointers.get(contexts + 1).astype(np.int64)
-        wanted = (contexts.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | seconds
-        at, found = self.successors.search(wanted, low, high)
-        codes = np.zeros(len(contexts), dtype=np.uint8)
-        codes[found] = self.probability[at[found]]
-        return codes
+
+def looked_up(codes: np.ndarray, at: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The codes at the places found, 0 elsewhere."""
+    result = np.zeros(len(at), dtype=codes.dtype)
+    result[found] = codes[at[found]]
+    return result

@@ -1,10 +1,11 @@
 """Language-model scores of texts from an n-gram trie of the corpus itself.
 
-The model interpolates word pairs with single words by absolute discounting; it is kept
-in tries (:mod:`exposure.llm.ngram_trie`), one for each range of first words. Parts of
-the corpus send their distinct words and pairs with counts to the tries' tasks, which
-build the tries from all counts and answer each part's n-grams; the parts then add up
-their documents' scores.
+The model interpolates triples of words with pairs and single words by absolute
+discounting; it is kept in tries (:mod:`exposure.llm.ngram_trie`), one for each range of
+first words. Parts of the corpus send their distinct n-grams with counts to the tries'
+tasks, which build the tries from all counts and answer each part's n-grams; the parts
+then add up their documents' scores. What follows a frequent word is dealt over several
+tries (:mod:`exposure.llm.frequent`); its totals are joined back before scoring.
 """
 
 from __future__ import annotations
@@ -14,129 +15,211 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposure.llm.frequent import FrequentWords, frequent_words
 from exposure.llm.hashing import word_hashes
-from exposure.llm.ngram_trie import SUCCESSOR_BITS, PairTrie, dequantised
+from exposure.llm.ngram_trie import DISCOUNT, SUCCESSOR_BITS, NgramTrie, dequantised, looked_up
 from exposure.llm.parts import count_parts, pack_parts, read_part, shard_bounds
 from exposure.session import materialize
 
 #: Stands for the end of a text; these bytes never occur in UTF-8.
 _END = b" \xff "
 _CHUNK = 1 << 20
-ASKED = "shard int, part int, words binary, counts binary, degrees binary, seconds binary, pairs binary"
-ANSWERS = ("part int, shard int, decades double, counts binary, backoff binary, codes binary, "
-           "tokens long, known long, once long, twice long")
+#: What a part asks of a shard: nodes (words, or slices of frequent ones), the pairs that
+#: hang on them and the triples that hang on those, each with its count.
+ASKED = {"nodes": np.uint64, "counts": np.uint32, "degrees": np.uint32, "seconds": np.uint32, "pairs": np.uint32,
+         "followers": np.uint32, "thirds": np.uint32, "triples": np.uint32}
+#: The shard's answer, entry by entry: counts of nodes, codes of what they and pairs leave
+#: to shorter contexts, codes of the probabilities of pairs and triples.
+ANSWERS = {"counts": np.int64, "node_left": np.uint8, "pairs": np.uint8, "pair_left": np.uint8, "triples": np.uint8}
+TOTALS = ("tokens", "known", "once", "twice")
+SLICE = np.dtype([("node", np.uint64), ("followed", np.float64), ("degree", np.int64)])
 SCORES = ("id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
+def _binary(names) -> str:
+    return "".join(f", {name} binary" for name in names)
+
+
+def fingerprints(texts: list[bytes]) -> np.ndarray:
+    """All tokens of the texts in order, an end after each text."""
+    chunks, waiting, size = [], [], 0
+    for text in texts:
+        waiting.append(text)
+        size += len(text)
+        if size > _CHUNK:
+            chunks.append(word_hashes(_END.join(waiting) + _END))
+            waiting, size = [], 0
+    if waiting:
+        chunks.append(word_hashes(_END.join(waiting) + _END))
+    return np.concatenate(chunks)
+
+
 class PartGrams:
-    """The tokens of a part's texts, its distinct words and its distinct word pairs.
+    """The tokens of a part's texts and its distinct words, pairs and triples.
 
-    ``words`` is sorted; ``pair_first`` and ``pair_second`` index it and are sorted by both.
+    ``words`` and ``nodes`` are sorted. Pairs are sorted by the node they hang on, triples
+    by their first pair, so that each range of nodes has its n-grams together.
     """
 
-    def __init__(self, texts: list[bytes]):
-        chunks, waiting, size = [], [], 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text)
-            if size > _CHUNK:
-                chunks.append(word_hashes(_END.join(waiting) + _END))
-                waiting, size = [], 0
-        if waiting:
-            chunks.append(word_hashes(_END.join(waiting) + _END))
-        tokens = np.concatenate(chunks)
+    def __init__(self, texts: list[bytes], frequent: FrequentWords):
+        tokens = fingerprints(texts)
         end = word_hashes(_END)[0]
         self.ends = np.flatnonzero(tokens == end)
         self.words, self.token_word = np.unique(tokens, return_inverse=True)
         # The first word of a text follows the end of another.
-        self.token_first = np.empty_like(self.token_word)
-        self.token_first[1:] = self.token_word[:-1]
-        self.token_first[0] = np.searchsorted(self.words, end)
-        keys, self.token_pair = np.unique((self.token_first << 32) | self.token_word, return_inverse=True)
-        self.pair_first, self.pair_second = keys >> 32, keys & 0xFFFFFFFF
+        token_first = np.empty_like(self.token_word)
+        token_first[1:] = self.token_word[:-1]
+        token_first[0] = np.searchsorted(self.words, end)
+        keys, token_pair = np.unique((token_first << 32) | self.token_word, return_inverse=True)
+        second = keys & 0xFFFFFFFF
+        hangs_on = frequent.nodes(self.words[keys >> 32], self.words[second])
+        self.nodes = np.union1d(self.words, hangs_on)
+        node = np.searchsorted(self.nodes, hangs_on)
+        order = np.argsort(node, kind="stable")
+        self.pair_node, self.pair_second = node[order], second[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.token_pair = place[token_pair]
+        # A text's first word has only the end before it, so triples begin with the second.
+        inner = np.ones(len(tokens), dtype=np.bool_)
+        inner[np.concatenate([[0], self.ends[:-1] + 1])] = False
+        self.inner = np.flatnonzero(inner)
+        keys, seen, self.inner_triple = np.unique((self.token_pair[self.inner - 1] << 32) | self.token_word[self.inner],
+                                                  return_index=True, return_inverse=True)
+        self.triple_pair, self.triple_third = keys >> 32, keys & 0xFFFFFFFF
+        self.triple_shorter = self.token_pair[self.inner[seen]]
 
     def document_of_token(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=-1))
 
 
-def _ask(shards: int):
+def _ask(shards: int, frequent: FrequentWords):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, learn, texts = read_part(rows)
-        grams = PartGrams(texts)
+        grams = PartGrams(texts, frequent)
         weight = learn[grams.document_of_token()].astype(np.float64)
-        counts = np.bincount(grams.token_word, weights=weight, minlength=len(grams.words)).astype(np.uint32)
-        pairs = np.bincount(grams.token_pair, weights=weight).astype(np.uint32)
-        degrees = np.bincount(grams.pair_first, minlength=len(grams.words)).astype(np.uint32)
-        seconds = (grams.words >> np.uint64(64 - SUCCESSOR_BITS))[grams.pair_second].astype("<u8")
-        seconds = seconds.view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BITS // 8]
-        bounds = shard_bounds(grams.words, shards)
-        pair_bounds = np.searchsorted(grams.pair_first, bounds)
-        asked = [(shard, key[0], grams.words[a:b].tobytes(), counts[a:b].tobytes(), degrees[a:b].tobytes(),
-                  seconds[c:d].tobytes(), pairs[c:d].tobytes())
-                 for shard, (a, b, c, d) in enumerate(zip(bounds, bounds[1:], pair_bounds, pair_bounds[1:], strict=False)) if b > a]
-        return pd.DataFrame(asked, columns=["shard", "part", "words", "counts", "degrees", "seconds", "pairs"])
+        last = (grams.words >> (np.uint64(64) - SUCCESSOR_BITS)).astype(np.uint32)
+        counts = np.zeros(len(grams.nodes))
+        counts[np.searchsorted(grams.nodes, grams.words)] = np.bincount(grams.token_word, weights=weight)
+        of_nodes = {"nodes": grams.nodes, "counts": counts, "degrees": np.bincount(grams.pair_node, minlength=len(grams.nodes))}
+        of_pairs = {"seconds": last[grams.pair_second], "pairs": np.bincount(grams.token_pair, weights=weight),
+                    "followers": np.bincount(grams.triple_pair, minlength=len(grams.pair_node))}
+        of_triples = {"thirds": last[grams.triple_third], "triples": np.bincount(grams.inner_triple, weights=weight[grams.inner])}
+        nodes = shard_bounds(grams.nodes, shards)
+        pairs = np.searchsorted(grams.pair_node, nodes)
+        triples = np.searchsorted(grams.triple_pair, pairs)
+        levels = [(name, values.astype(ASKED[name]), bounds) for columns, bounds in
+                  ((of_nodes, nodes), (of_pairs, pairs), (of_triples, triples)) for name, values in columns.items()]
+        return pd.DataFrame([{"shard": shard, "part": key[0]} | {name: values[b[shard]:b[shard + 1]].tobytes() for name, values, b in levels}
+                             for shard in range(shards) if nodes[shard + 1] > nodes[shard]])
+    return run
+
+
+def _merge(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Sum the parts' counts of equal (context, word). Gives the place of each entry in the
+    merged ones, and those: context, word, count."""
+    keys, place = np.unique((contexts.astype(np.uint64) << SUCCESSOR_BITS) | words, return_inverse=True)
+    return place, ((keys >> SUCCESSOR_BITS).astype(np.int64), keys & ((np.uint64(1) << SUCCESSOR_BITS) - np.uint64(1)),
+                   np.bincount(place, weights=counts, minlength=len(keys)))
+
+
+def _learned(level: tuple[np.ndarray, ...], above: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The entries that training texts hold, with contexts counted among the learned ones above."""
+    contexts, words, counts = (values[level[2] > 0] for values in level)
+    return (np.cumsum(above) - 1)[contexts], words, counts
+
+
+def _answer(frequent: FrequentWords):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Build one shard's trie from all parts' counts and look every part's n-grams up."""
+        asked = {name: [np.frombuffer(data, dtype=dtype) for data in rows[name]] for name, dtype in ASKED.items()}
+        every = {name: np.concatenate(values) for name, values in asked.items()}
+        nodes, place = np.unique(every["nodes"], return_inverse=True)
+        total = np.bincount(place, weights=every["counts"]).astype(np.int64)
+        place, pairs = _merge(np.repeat(place, every["degrees"]), every["seconds"], every["pairs"])
+        _, triples = _merge(np.repeat(place, every["followers"]), every["thirds"], every["triples"])
+        # Slices of frequent words have successors, but no count of their own.
+        learned = (total > 0) | (np.bincount(pairs[0], weights=pairs[2], minlength=len(nodes)) > 0)
+        trie = NgramTrie(nodes[learned], total[learned], _learned(pairs, learned), _learned(triples, pairs[2] > 0))
+        slices, _ = frequent.all_slices()
+        at, found = trie.find(slices)
+        at = at[found]
+        slices = np.rec.fromarrays([slices[found], trie.pairs.followed[at], trie.pairs.degrees[at]], dtype=SLICE)
+        answers = []
+        for i, part in enumerate(rows["part"]):
+            mine = {name: values[i] for name, values in asked.items()}
+            node, in_trie = trie.find(mine["nodes"])
+            pair, pair_found = trie.pairs.follow(*(np.repeat(a, mine["degrees"]) for a in (node, in_trie)), mine["seconds"])
+            triple, triple_found = trie.triples.follow(*(np.repeat(a, mine["followers"]) for a in (pair, pair_found)), mine["thirds"])
+            answers.append({
+                "part": part, "shard": key[0], "decades": trie.decades,
+                "counts": looked_up(trie.counts, node, in_trie).tobytes(),
+                "node_left": looked_up(trie.pairs.backoff, node, in_trie).tobytes(),
+                "pairs": looked_up(trie.pairs.probability, pair, pair_found).tobytes(),
+                "pair_left": looked_up(trie.triples.backoff, pair, pair_found).tobytes(),
+                "triples": looked_up(trie.triples.probability, triple, triple_found).tobytes(),
+                "slices": None if i else slices.tobytes(),
+                **dict(zip(TOTALS, (0,) * 4 if i else map(int, (total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())),
+                           strict=True))})
+        trie.close()
+        return pd.DataFrame(answers)
     return run
 
 
-def _answer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Build one shard's trie from all parts' counts and look every part's n-grams up."""
-    def column(name: str, dtype) -> list[np.ndarray]:
-        return [np.frombuffer(data, dtype=dtype) for data in rows[name]]
-
-    words, counts, degrees, pairs = (column(*c) for c in (
-        ("words", np.uint64), ("counts", np.uint32), ("degrees", np.uint32), ("pairs", np.uint32)))
-    seconds = []
-    for data in rows["seconds"]:
-        wide = np.zeros((len(data) // 5, 8), dtype=np.uint8)
-        wide[:, :5] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
-        seconds.append(wide.view("<u8").ravel())
-    known, place = np.unique(np.concatenate(words), return_inverse=True)
-    total = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
-    firsts = np.repeat(place, np.concatenate(degrees)).astype(np.uint64)
-    keys, pair_place = np.unique((firsts << np.uint64(SUCCESSOR_BITS)) | np.concatenate(seconds), return_inverse=True)
-    pair_total = np.bincount(pair_place, weights=np.concatenate(pairs))
-    keys, pair_total = keys[pair_total > 0], pair_total[pair_total > 0]
-    number = np.cumsum(total > 0) - 1
-    known, total = known[total > 0], total[total > 0]
-    trie = PairTrie(known, total, number[(keys >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)],
-                    keys & np.uint64((1 << SUCCESSOR_BITS) - 1), pair_total)
-    answers = []
-    for i, part in enumerate(rows["part"]):
-        at, found = trie.find(words[i])
-        count, backoff = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.uint8)
-        count[found], backoff[found] = trie.counts[at[found]], trie.backoff[at[found]]
-        contexts, in_trie = np.repeat(at, degrees[i]), np.repeat(found, degrees[i])
-        codes = np.zeros(len(contexts), dtype=np.uint8)
-        codes[in_trie] = trie.follow(contexts[in_trie], seconds[i][in_trie])
-        answers.append((part, key[0], trie.decades, count.tobytes(), backoff.tobytes(), codes.tobytes(),
-                        *((int(total.sum()), len(total), int((total == 1).sum()), int((total == 2).sum())) if not i else (0,) * 4)))
-    trie.close()
-    return pd.DataFrame(answers, columns=["part", "shard", "decades", "counts", "backoff", "codes", "tokens", "known", "once", "twice"])
-
-
-def _score(tokens: int, known: int, once: int, twice: int):
+class SliceTotals:
+    """For each slice of a frequent word its share of what follows the word, and what the
+    word leaves to single words."""
+
+    def __init__(self, frequent: FrequentWords, found: np.ndarray):
+        self.nodes, owner = frequent.all_slices()
+        followed, degree = np.zeros(len(self.nodes)), np.zeros(len(self.nodes))
+        at = np.searchsorted(self.nodes, found["node"])
+        followed[at], degree[at] = found["followed"], found["degree"]
+        total = np.maximum(np.bincount(owner, weights=followed), 1)[owner]
+        self.share = followed / total
+        self.left = DISCOUNT * np.bincount(owner, weights=degree)[owner] / total
+        self.left[self.left == 0] = 1.0
+
+    def correct(self, nodes: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Replace what slices leave by what their words leave; gives the share of each node."""
+        share = np.ones(len(nodes))
+        at = np.searchsorted(nodes, self.nodes)
+        here = np.flatnonzero(at < len(nodes))
+        here = here[nodes[at[here]] == self.nodes[here]]
+        share[at[here]], left[at[here]] = self.share[here], self.left[here]
+        return share
+
+
+def _score(frequent: FrequentWords, slices: SliceTotals, tokens: int, known: int, once: int, twice: int):
     """Document scores of a part, given the corpus totals."""
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
     def run(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         ids, _, texts = read_part(rows)
-        grams = PartGrams(texts)
+        grams = PartGrams(texts, frequent)
         answers = answers.sort_values("shard")
-        counts = np.frombuffer(b"".join(answers["counts"]), dtype=np.int64)
-        backoff, codes = (np.concatenate([dequantised(decades)[np.frombuffer(data, dtype=np.uint8)]
-                                          for decades, data in zip(answers["decades"], answers[name], strict=True)])
-                          for name in ("backoff", "codes"))
+        counts = np.frombuffer(b"".join(answers["counts"]), dtype=ANSWERS["counts"])[np.searchsorted(grams.nodes, grams.words)]
+        node_left, pair, pair_left, triple = (
+            np.concatenate([dequantised(decades)[np.frombuffer(data, dtype=ANSWERS[name])]
+                            for decades, data in zip(answers["decades"], answers[name], strict=True)])
+            for name in ("node_left", "pairs", "pair_left", "triples"))
         single = np.where(counts > 0, (counts - discount) / max(tokens, 1), discount * known / max(tokens, 1)) if tokens \
             else np.ones(len(counts))
-        left = np.where(backoff > 0, backoff, 1.0)
-        pair = codes + left[grams.pair_first] * single[grams.pair_second]
+        # Contexts that were never met leave everything to shorter ones.
+        node_left[node_left == 0] = 1.0
+        pair_left[pair_left == 0] = 1.0
+        share = slices.correct(grams.nodes, node_left)
+        pair = pair * share[grams.pair_node] + node_left[grams.pair_node] * single[grams.pair_second]
+        triple = triple + pair_left[grams.triple_pair] * pair[grams.triple_shorter]
+        score = np.log10(pair)[grams.token_pair]
+        score[grams.inner] = np.log10(triple)[grams.inner_triple]
         starts = np.concatenate([[0], grams.ends[:-1] + 1])
         seen = counts[grams.token_word]
         base = np.log10((counts + 1) / (tokens + known + 1))
         return pd.DataFrame({
             "id": ids, "n_tokens": np.diff(grams.ends, prepend=-1), "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts),
             "train_tokens": tokens, "base_score": np.add.reduceat(base[grams.token_word], starts),
-            "score": np.add.reduceat(np.log10(pair)[grams.token_pair], starts)})
+            "score": np.add.reduceat(score, starts)})
     return run
 
 
@@ -150,9 +233,14 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None, id_col: str =
     has the probability of meeting any new word. Without texts to learn from both are 0.
     """
     parts = count_parts(docs, text_col)
+    frequent = frequent_words(docs.select(F.col(text_col).cast("binary")), fingerprints)
     packed = pack_parts(docs, parts, id_col, text_col, learn_from)
-    asked = packed.groupBy("part").applyInPandas(_ask(parts), ASKED)
-    answers = materialize(asked.groupBy("shard").applyInPandas(_answer, ANSWERS), "ngram-answers")
-    totals = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "once", "twice"))).first()
-    return (packed.groupBy("part").cogroup(answers.select("part", "shard", "decades", "counts", "backoff", "codes").groupBy("part"))
-            .applyInPandas(_score(*totals), SCORES))
+    asked = packed.groupBy("part").applyInPandas(_ask(parts, frequent), "shard int, part int" + _binary(ASKED))
+    answers = materialize(asked.groupBy("shard").applyInPandas(
+        _answer(frequent), "part int, shard int, decades double" + _binary([*ANSWERS, "slices"]) + "".join(f", {t} long" for t in TOTALS)),
+        "ngram-answers")
+    totals = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in TOTALS)).first()
+    found = b"".join(r.slices for r in answers.where("slices is not null").select("slices").collect())
+    slices = SliceTotals(frequent, np.frombuffer(found, dtype=SLICE))
+    return (packed.groupBy("part").cogroup(answers.select("part", "shard", "decades", *ANSWERS).groupBy("part"))
+            .applyInPandas(_score(frequent, slices, *totals), SCORES))

@@ -18,7 +18,7 @@ from exposure.llm.language import identify, train
 from exposure.llm.lines import drop_boilerplate
 from exposure.llm.near_duplicates import near_duplicates
 from exposure.llm.neighbours import nearest
-from exposure.llm.ngram_trie import PairTrie, dequantised
+from exposure.llm.ngram_trie import NgramTrie, dequantised
 from exposure.llm.packing import END_OF_DOCUMENT, pack, tokenizer
 from exposure.llm.repeats import LENGTH, remove_repeats
 from exposure.llm.scoring import score_texts
@@ -101,15 +101,51 @@ def test_probabilities_after_a_very_frequent_word_sum_to_one():
     words, n = np.arange(1, 50_001, dtype=np.uint64), 50_000
     pairs = np.ones(n)
     pairs[0] = 1e11
-    trie = PairTrie(words, np.ones(n, dtype=np.int64), np.zeros(n, dtype=np.int64), words, pairs)
-    at, _ = trie.find(words[:1])
-    codes = trie.follow(np.repeat(at, n), words)
+    none = np.zeros(0, dtype=np.int64)
+    trie = NgramTrie(words, np.ones(n, dtype=np.int64), (np.zeros(n, dtype=np.int64), words, pairs), (none, none.astype(np.uint64), none))
+    at, known = trie.find(words[:1])
+    places, found = trie.pairs.follow(np.repeat(at, n), np.repeat(known, n), words)
+    codes = trie.pairs.probability[places]
     values = dequantised(trie.decades)
-    assert (codes > 0).all() and values[codes][1:].max() < 1e-11
-    assert values[codes].sum() + values[trie.backoff[at[0]]] == pytest.approx(1, abs=0.05)
+    assert found.all() and (codes > 0).all() and values[codes][1:].max() < 1e-11
+    assert values[codes].sum() + values[trie.pairs.backoff[at[0]]] == pytest.approx(1, abs=0.05)
     trie.close()
 
 
+def test_scores_match_a_model_of_counted_triples(spark, monkeypatch):
+    """Common words have several slices here, spread over the shards; a quarter of the texts is not learned."""
+    monkeypatch.setattr("exposure.llm.parts.PART_BYTES", 20_000)
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"w{int(w)}" for w in rng.zipf(1.3, rng.integers(0, 60)) % 3000)) for i in range(600)]
+    texts = {i: [*text.split(), None] for i, text in rows}
+    single, pairs, triples = Counter(), Counter(), Counter()
+    for i, words in texts.items():
+        if i % 4:
+            padded = [None, *words]
+            single.update(words)
+            pairs.update(zip(padded, words))
+            triples.update(zip(padded, words, words[1:]))
+    total, rest = sum(single.values()), Counter(single.values())
+    discount = rest[1] / (rest[1] + 2 * rest[2])
+    after, after_pair = Counter(a for a, _ in pairs), Counter((a, b) for a, b, _ in triples)
+
+    def probability(context, word):
+        if not context:
+            return (single[word] - discount) / total if single[word] else discount * len(single) / total
+        seen, count, kinds = ((single[context[0]], pairs[*context, word], after[context[0]]) if len(context) == 1 else
+                              (pairs[context], triples[*context, word], after_pair[context]))
+        shorter = probability(context[1:], word)
+        return (max(count - 0.75, 0) + 0.75 * kinds * shorter) / seen if seen else shorter
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: r for r in score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    for i, words in texts.items():
+        padded = [None, *words]
+        want = math.log10(probability((None,), words[0])) + sum(
+            math.log10(probability((padded[j - 1], padded[j]), padded[j + 1])) for j in range(1, len(words)))
+        assert got[i].score == pytest.approx(want, abs=0.01 * len(words))
+
+
 def test_scripts_without_blanks_are_learned(spark):
     rnd = random.Random(1)
     # Made-up runs of letters from two alphabets that overlap.
