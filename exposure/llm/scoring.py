@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,15 @@ def _binary(names) -> str:
     return "".join(f", {name} binary" for name in names)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, dtype) -> np.ndarray:
+    with pa.input_stream(pa.py_buffer(data), compression="zstd") as stream:
+        return np.frombuffer(stream.read(), dtype=dtype)
+
+
 def fingerprints(texts: list[bytes]) -> np.ndarray:
     """All tokens of the texts in order, an end after each text."""
     chunks, waiting, size = [], [], 0
@@ -110,7 +120,7 @@ def _ask(shards: int, frequent: FrequentWords):
         triples = np.searchsorted(grams.triple_pair, pairs)
         levels = [(name, values.astype(ASKED[name]), bounds) for columns, bounds in
                   ((of_nodes, nodes), (of_pairs, pairs), (of_triples, triples)) for name, values in columns.items()]
-        return pd.DataFrame([{"shard": shard, "part": key[0]} | {name: values[b[shard]:b[shard + 1]].tobytes() for name, values, b in levels}
+        return pd.DataFrame([{"shard": shard, "part": key[0]} | {name: _packed(values[b[shard]:b[shard + 1]]) for name, values, b in levels}
                              for shard in range(shards) if nodes[shard + 1] > nodes[shard]])
     return run
 
@@ -132,7 +142,7 @@ def _learned(level: tuple[np.ndarray, ...], above: np.ndarray) -> tuple[np.ndarr
 def _answer(frequent: FrequentWords):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Build one shard's trie from all parts' counts and look every part's n-grams up."""
-        asked = {name: [np.frombuffer(data, dtype=dtype) for data in rows[name]] for name, dtype in ASKED.items()}
+        asked = {name: [_unpacked(data, dtype) for data in rows[name]] for name, dtype in ASKED.items()}
         every = {name: np.concatenate(values) for name, values in asked.items()}
         nodes, place = np.unique(every["nodes"], return_inverse=True)
         total = np.bincount(place, weights=every["counts"]).astype(np.int64)
@@ -153,11 +163,11 @@ def _answer(frequent: FrequentWords):
             triple, triple_found = trie.triples.follow(*(np.repeat(a, mine["followers"]) for a in (pair, pair_found)), mine["thirds"])
             answers.append({
                 "part": part, "shard": key[0], "decades": trie.decades,
-                "counts": looked_up(trie.counts, node, in_trie).tobytes(),
-                "node_left": looked_up(trie.pairs.backoff, node, in_trie).tobytes(),
-                "pairs": looked_up(trie.pairs.probability, pair, pair_found).tobytes(),
-                "pair_left": looked_up(trie.triples.backoff, pair, pair_found).tobytes(),
-                "triples": looked_up(trie.triples.probability, triple, triple_found).tobytes(),
+                "counts": _packed(looked_up(trie.counts, node, in_trie)),
+                "node_left": _packed(looked_up(trie.pairs.backoff, node, in_trie)),
+                "pairs": _packed(looked_up(trie.pairs.probability, pair, pair_found)),
+                "pair_left": _packed(looked_up(trie.triples.backoff, pair, pair_found)),
+                "triples": _packed(looked_up(trie.triples.probability, triple, triple_found)),
                 "slices": None if i else slices.tobytes(),
                 **dict(zip(TOTALS, (0,) * 4 if i else map(int, (total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())),
                            strict=True))})
@@ -198,9 +208,9 @@ def _score(frequent: FrequentWords, slices: SliceTotals, tokens: int, known: int
         ids, _, texts = read_part(rows)
         grams = PartGrams(texts, frequent)
         answers = answers.sort_values("shard")
-        counts = np.frombuffer(b"".join(answers["counts"]), dtype=ANSWERS["counts"])[np.searchsorted(grams.nodes, grams.words)]
+        counts = np.concatenate([_unpacked(data, ANSWERS["counts"]) for data in answers["counts"]])[np.searchsorted(grams.nodes, grams.words)]
         node_left, pair, pair_left, triple = (
-            np.concatenate([dequantised(decades)[np.frombuffer(data, dtype=ANSWERS[name])]
+            np.concatenate([dequantised(decades)[_unpacked(data, ANSWERS[name])]
                             for decades, data in zip(answers["decades"], answers[name], strict=True)])
             for name in ("node_left", "pairs", "pair_left", "triples"))
         single = np.where(counts > 0, (counts - discount) / max(tokens, 1), discount * known / max(tokens, 1)) if tokens \
