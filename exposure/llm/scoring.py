@@ -241,6 +241,7 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None, id_col: str =
     a token too, so a null or empty text has one. ``score`` is the log10 probability of
     all tokens, ``base_score`` that of an add-one model of single words; an unknown word
     has the probability of meeting any new word. Without texts to learn from both are 0.
+    Every row counts, also rows of equal id or text; texts are read whole, however long.
     """
     parts = count_parts(docs, text_col)
     frequent = frequent_words(docs.select(F.col(text_col).cast("binary")), fingerprints)

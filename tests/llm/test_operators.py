@@ -112,6 +112,17 @@ def test_probabilities_after_a_very_frequent_word_sum_to_one():
     trie.close()
 
 
+def test_scores_of_repeated_rows_and_of_a_very_long_text(spark):
+    long = "one two three " * 200_000
+    docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, "one two"), (2, long), (3, None), (3, "")], "doc_id long, text string")
+    rows = [(r.id, r.n_tokens, r.train_tokens, round(r.score, 6)) for r in score_texts(docs).collect()]
+    total = 3 * 3 + 600_001 + 2
+    counts = Counter(rows)
+    assert sorted(counts.values()) == [1, 1, 2, 2] and {r[2] for r in rows} == {total}
+    assert {(r[0], r[1]) for r in rows} == {(1, 3), (None, 3), (2, 600_001), (3, 1)}
+    assert len({r[3] for r in rows if r[1] == 3}) == 1
+
+
 def test_scores_match_a_model_of_counted_triples(spark, monkeypatch):
     """Common words have several slices here, spread over the shards; a quarter of the texts is not learned."""
     monkeypatch.setattr("exposure.llm.parts.PART_BYTES", 20_000)
