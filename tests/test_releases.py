@@ -95,3 +95,8 @@ def test_empty_tables_keep_their_columns(wh):
     assert wh.read("t").count() == 5
     wh.append("p", wh.spark.range(0).withColumn("day", F.current_date()), ["day"])
     assert wh.read("p").columns == ["id", "day"] and wh.read("p").count() == 0
+
+
+def test_stored_tables_are_compressed_with_zstd(wh):
+    wh.overwrite("a", wh.spark.range(3))
+    assert {name.rpartition("/")[2].split(".", 1)[1] for name in wh.read("a").inputFiles()} == {"zstd.parquet"}
