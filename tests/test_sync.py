@@ -88,8 +88,9 @@ def test_reports_are_stored_as_csv(spark, tiny):
     incidents = incident_export(inputs)
     stored = read_report_csv(spark, f"{out}/incidents_dedup", incidents.schema)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, incidents.collect()))
-    header = spark.read.text(f"{out}/mitigation_time").where(F.col("value").startswith("endpoint_id,")).count()
-    assert header > 0
+    report = spark.read.text(f"{out}/mitigation_time")
+    assert report.where(F.col("value").startswith("endpoint_id,")).count() > 0
+    assert all(name.endswith(".csv.gz") for name in report.inputFiles())
 
 
 def test_report_from_landed_incident_csv(spark, tiny):
