@@ -121,6 +121,8 @@ def test_report_from_landed_incident_csv(spark, tiny):
     det = m.where(F.col("eventType") == "DetectedVulnerability").alias("d")
     brute = mit.join(det, (F.col("m.assetid") == F.col("d.assetid")) & (F.col("m.cve") == F.col("d.cve")))
     assert pairs.count() == brute.count()
+    # The CSV is read once; the pairs come from the stored incidents.
+    assert all(name.endswith(".parquet") for name in pairs.inputFiles())
     counts = {r.eventType: r.rows for r in record_counts(export, by=["eventType"]).collect()}
     assert sum(counts.values()) == export.count()
     page = keyset_slice(export, "eventcreatedat", None, 5, descending=True).collect()
