@@ -18,7 +18,7 @@ from exposure.functions import ms_to_ts
 from exposure.operators import normalize as nz
 from exposure.operators.merge import tag_rejects
 from exposure.schemas import RAW_DDL
-from exposure.session import run_concurrently
+from exposure.session import run_concurrently, work_dir
 from exposure.sinks.warehouse import Warehouse
 
 INCIDENT_LOG_COLUMNS = ["create_at_nano", "event_type", "endpoint_id", "endpoint_hash", "asset",
@@ -42,11 +42,14 @@ def incident_log_rows(events: DataFrame) -> DataFrame:
 def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
     """Store one micro-batch: each table gets the keys it does not hold yet.
 
-    The batch is cached once for the five tables it feeds, which are written
-    concurrently.
+    The batch is stored while the five tables that it feeds are written, concurrently:
+    each reads only its own columns, in parts of bounded size however large the
+    feed's files are.
     """
-    batch = batch.persist()
+    folder = work_dir(wh.spark, "event-batch")
     try:
+        batch.write.option("compression", "zstd").parquet(folder)
+        batch = wh.spark.read.schema(batch.schema).parquet(folder)
         tagged = tag_rejects(batch, reject_rules)
         rejected = tagged.where(F.col("rejected")).select(
             F.col("analyticsEventCreatedAtNano").alias("create_at_nano"),
@@ -61,7 +64,7 @@ def route_batch(batch: DataFrame, wh: Warehouse, reject_rules) -> None:
             lambda: wh.insert_new_events("impersonations", nz.normalize_impersonations(events)),
         )
     finally:
-        batch.unpersist()
+        wh.releases.delete(folder)
 
 
 def run_incident_stream(spark: SparkSession, feed_path: str, warehouse: str, checkpoint: str,

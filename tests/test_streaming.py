@@ -46,3 +46,18 @@ def test_task_state_keeps_newest_version(spark, tiny):
     expected = {r[0]: r[1] for r in full.groupBy("analyticsEventCreatedAtNano")
                 .agg(F.max("analyticsEventUpdatedAtNano")).collect()}
     assert got == expected
+
+
+def test_a_batch_is_stored_only_while_its_tables_are_written(spark, tiny, monkeypatch):
+    from exposure.operators import normalize as nz
+    from exposure.sinks.warehouse import Warehouse
+    from exposure.streaming import incidents
+
+    root, read = work_dir(spark, "test-batch"), []
+    normalize = nz.normalize_incidents
+    monkeypatch.setattr(incidents, "work_dir", lambda _spark, label: f"{root}/{label}", raising=False)
+    monkeypatch.setattr(nz, "normalize_incidents", lambda events: read.extend(events.inputFiles()) or normalize(events))
+    feed = spark.read.schema(RAW_DDL["agent_events"]).parquet(f"{tiny}/agent_events.parquet")
+    incidents.route_batch(feed, Warehouse(spark, f"{root}/tables"), nz.event_reject_rules())
+    assert read and all("/event-batch/" in name for name in read)
+    assert not os.path.exists(f"{root.removeprefix('file:')}/event-batch")
