@@ -75,3 +75,11 @@ def test_drift_by_content_finds_changed_rows_of_equal_number(spark):
     remote = spark.createDataFrame([(1, "y"), (1, "x"), (2, "z"), (3, None)], "endpoint_id long, v string")
     assert count_drift(endpoints, stored, remote).count() == 0
     assert [r.endpoint_id for r in count_drift(endpoints, stored, remote, content=["v"]).collect()] == [2]
+
+
+def test_only_the_needed_event_fields_are_made_distinct(spark, tiny, monkeypatch):
+    i, seen = Inputs(spark, tiny), []
+    stage = rc.stage_agent
+    monkeypatch.setattr(rc, "stage_agent", lambda events, endpoints: seen.append(events) or stage(events, endpoints))
+    Reconciliation(spark, work_dir(spark, "test-narrow")).add(i.scanner_assets, i.scanner_findings, i.agent_endpoints, i.agent_events)
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
