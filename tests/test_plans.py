@@ -40,3 +40,8 @@ def test_event_filters_and_pruning_reach_the_scan(spark, tiny):
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert schema.startswith("struct<analyticsEventCreatedAtNano:bigint,incidentEventType:string,"
                              "endpoint:struct<endpointId:bigint>>")
+
+
+def test_incidents_are_dealt_by_key_before_they_are_combined(spark, tiny):
+    plan = agent.incidents_report(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning(create_at_nano"):]
