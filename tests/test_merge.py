@@ -192,3 +192,17 @@ def test_interrupted_rewrite_leaves_the_old_rows(spark, monkeypatch):
         wh.rewrite_partitions("t", "m", [dt.date(2024, 11, 1), dt.date(2024, 12, 1)],
                               lambda part: part.withColumn("v", F.lit("new")))
     assert _rows(wh) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_large_month_is_written_by_several_tasks(spark):
+    wh = Warehouse(spark, work_dir(spark, "test-large-month"))
+    first = 1_730_000_000_000_000_000
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        wh.insert_new_events("events", spark.range(200_000).select((F.col("id") + first).alias("create_at_nano"), F.uuid().alias("text")))
+    finally:
+        spark.conf.set(size, before)
+    stored = wh.read("events")
+    assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
