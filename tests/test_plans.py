@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from exposure.operators.normalize import distinct_events
 from exposure.plans import agent, integration, scanner
 from exposure.plans.inputs import Inputs
 from exposure.plans.mitigation import mitigation_pairs_from_tables
@@ -45,3 +46,10 @@ def test_event_filters_and_pruning_reach_the_scan(spark, tiny):
 def test_incidents_are_dealt_by_key_before_they_are_combined(spark, tiny):
     plan = agent.incidents_report(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning(create_at_nano"):]
+
+
+def test_more_events_get_more_tasks_to_drop_copies(spark, monkeypatch):
+    monkeypatch.setattr("exposure.session.ROWS_PER_TASK", 100)
+    events = spark.range(5000).selectExpr("id AS nano", "uuid() AS text")
+    distinct = distinct_events(events, "nano")
+    assert "hashpartitioning(nano" in _plan(distinct) and distinct.rdd.getNumPartitions() == 50
